@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.ids import assign_dense_ids, next_id_base
 from tillsight.functions.numbers import form_int, form_long, form_money
 from tillsight.functions.text import form_trim, normalise_role
+from tillsight import schema as S
 from tillsight.schema import MONEY, MONEY_SUM
-from tillsight.sources.tables import ShopTables
+from tillsight.sources.tables import ShopTables, conform
 
 INVENTORY_COLUMNS = ["product_id", "name", "description", "price", "quantity"]
 STAFF_COLUMNS = ["user_id", "username", "name", "role"]
@@ -28,11 +29,18 @@ STAFF_COLUMNS = ["user_id", "username", "name", "role"]
 
 @dataclass
 class ChangeResult:
-    """Status rows of a batch and the table snapshots after it."""
+    """Status rows of a batch and the table snapshots after it.
+
+    Snapshots are projected onto their declared schemas (a join moves its
+    key column first, so the order is restored here).
+    """
 
     result: DataFrame
     tables: dict[str, DataFrame]
 
+    def __post_init__(self):
+        self.tables = {name: conform(df, S.SHOP_TABLES[name], name) for name, df in self.tables.items()}
+
 
 # Cart lines ---------------------------------------------------------------
 

@@ -11,6 +11,7 @@ never funnels the batch through one task. Per-key "last edit wins" uses
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -125,7 +126,9 @@ def restock(inventory: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
-def post_sales(t: ShopTables, cart_lines: DataFrame) -> ChangeResult:
+def post_sales(
+    t: ShopTables, cart_lines: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> ChangeResult:
     """Post carts as sales.
 
     A cart without a valid line is ``empty``; a cart whose cashier is not in
@@ -135,7 +138,12 @@ def post_sales(t: ShopTables, cart_lines: DataFrame) -> ChangeResult:
     units without a floor. Sale ids follow the largest sale id in
     (sale_date, cart_id) order, item ids the largest item id in
     (sale_id, line_no) order.
+
+    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the
+    numbered sales and items, which every output reuses, so their ids are
+    computed once.
     """
+    keep = materialize or (lambda df: df)
     lines = parse_cart_lines(cart_lines)
     known = t.inventory.select("product_id", F.lit(True).alias("_known"))
     flagged = lines.withColumn("_valid", _valid()).join(known, "product_id", "left")
@@ -156,12 +164,14 @@ def post_sales(t: ShopTables, cart_lines: DataFrame) -> ChangeResult:
     posted = carts.where(F.col("status") == "posted").select(
         "cart_id", "user_id", "sale_date", F.col("_total").cast(MONEY).alias("total_amount")
     )
-    posted = assign_dense_ids(posted, ["sale_date", "cart_id"], next_id_base(t.sale_headers, "sale_id"), "sale_id")
+    posted = keep(
+        assign_dense_ids(posted, ["sale_date", "cart_id"], next_id_base(t.sale_headers, "sale_id"), "sale_id")
+    )
     new_lines = flagged.where("_valid").select("cart_id", "line_no", "product_id", "quantity", "subtotal").join(
         posted.select("cart_id", "sale_id"), "cart_id"
     )
-    new_items = assign_dense_ids(
-        new_lines, ["sale_id", "line_no"], next_id_base(t.sale_items, "sale_item_id"), "sale_item_id"
+    new_items = keep(
+        assign_dense_ids(new_lines, ["sale_id", "line_no"], next_id_base(t.sale_items, "sale_item_id"), "sale_item_id")
     )
     headers = t.sale_headers.unionByName(posted.select("sale_id", "user_id", "sale_date", "total_amount"))
     items = t.sale_items.unionByName(new_items.select("sale_item_id", "sale_id", "product_id", "quantity", "subtotal"))

@@ -41,7 +41,7 @@ def report_caption(t: ShopTables, flt: ReportFilter) -> DataFrame:
 
 def sales_report_display(t: ShopTables, flt: ReportFilter = NO_FILTER) -> DataFrame:
     """The sales report with formatted dates and money, totals and caption."""
-    lines = sales.sales_report(t, flt)
+    lines = sales.report_lines(t, flt)
     totals = sales.sales_report_totals(t, flt)
     head = F.broadcast(totals.crossJoin(report_caption(t, flt)))
     return (

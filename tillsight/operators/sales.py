@@ -288,7 +288,7 @@ FROM sale_headers GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-def _report_lines(t: ShopTables, flt: ReportFilter) -> DataFrame:
+def report_lines(t: ShopTables, flt: ReportFilter) -> DataFrame:
     """Lines joined to their sale, cashier and product under the filters."""
     headers = t.sale_headers.select(*SALE_COLUMNS).where(flt.header_condition())
     lines = t.sale_items.select("sale_item_id", "sale_id", "product_id", "quantity", "subtotal")
@@ -302,7 +302,7 @@ def _report_lines(t: ShopTables, flt: ReportFilter) -> DataFrame:
 def sales_report(t: ShopTables, flt: ReportFilter = NO_FILTER) -> DataFrame:
     """One row per line under the filters, newest sale first."""
     return (
-        _report_lines(t, flt)
+        report_lines(t, flt)
         .select("sale_id", "sale_item_id", "sale_date", "cashier", "product", "quantity", "subtotal", "total_amount")
         .orderBy(F.col("sale_date").desc(), "sale_id", "sale_item_id")
     )
@@ -319,7 +319,7 @@ ORDER BY h.sale_date DESC, h.sale_id, i.sale_item_id
 
 def sales_report_totals(t: ShopTables, flt: ReportFilter = NO_FILTER) -> DataFrame:
     """Distinct sales, summed line subtotals and units of the report rows."""
-    return _report_lines(t, flt).agg(
+    return report_lines(t, flt).agg(
         F.count_distinct("sale_id").alias("total_sales"),
         _money_sum("subtotal").alias("total_revenue"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_units"),

@@ -46,6 +46,11 @@ def as_of_date(value) -> dt.date:
     return DEFAULT_AS_OF if value is None else as_date(value)
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into ``spark.checkpoint.dir``: computed once, survives executor loss."""
+    return df.checkpoint(eager=True)
+
+
 def _write_change(spark: SparkSession, job: str, result: ch.ChangeResult) -> DataFrame:
     folder = store.run_folder(spark, job)
     for name, df in result.tables.items():
@@ -367,7 +372,7 @@ def apply_stock_deltas(spark, root):
 
 
 def post_sales(spark, root):
-    result = ch.post_sales(_t(spark, root), read_table(spark, root, "cart_lines"))
+    result = ch.post_sales(_t(spark, root), read_table(spark, root, "cart_lines"), materialize=_cut)
     return _write_change(spark, "post_sales", result)
 
 

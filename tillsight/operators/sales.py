@@ -114,17 +114,27 @@ WHERE sale_id IN (SELECT sale_id FROM sale_items WHERE product_id = 3)
 def product_sales_history(t: ShopTables, as_of: dt.date, days: int = 90) -> DataFrame:
     """Every product with all its lines; the sale date only inside the window.
 
-    The date condition sits on the header side of the second left join, so a
-    line outside the window keeps its row with a null ``sale_date``.
+    Lines keep the large side on the left of their joins, so a hot product
+    can be split by adaptive skew handling; products without any line come
+    from an anti-join against the distinct product ids of the lines (one row
+    per product) and carry null line columns. A line outside the window keeps
+    its row with a null ``sale_date``.
     """
     recent = t.sale_headers.where(trailing_window("sale_date", as_of, days)).select("sale_id", "sale_date")
-    lines = t.sale_items.select("sale_item_id", "sale_id", "product_id", F.col("quantity").alias("units"))
-    return (
-        t.inventory.select("product_id", "name", "quantity")
-        .join(lines, "product_id", "left")
+    products = t.inventory.select("product_id", "name", "quantity")
+    lines = (
+        t.sale_items.select("sale_item_id", "sale_id", "product_id", F.col("quantity").alias("units"))
+        .join(products, "product_id")
         .join(recent, "sale_id", "left")
-        .select("product_id", "name", "quantity", "sale_item_id", "sale_id", "units", "sale_date")
     )
+    sold = t.sale_items.select("product_id").distinct()
+    unsold = products.join(sold, "product_id", "left_anti").select(
+        "product_id", "name", "quantity",
+        F.lit(None).cast("bigint").alias("sale_item_id"), F.lit(None).cast("bigint").alias("sale_id"),
+        F.lit(None).cast("int").alias("units"), F.lit(None).cast("timestamp_ntz").alias("sale_date"),
+    )
+    columns = ["product_id", "name", "quantity", "sale_item_id", "sale_id", "units", "sale_date"]
+    return lines.select(*columns).unionByName(unsold.select(*columns))
 
 
 PRODUCT_SALES_HISTORY_SQL = """

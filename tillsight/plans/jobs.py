@@ -420,6 +420,28 @@ def check_constraints(spark, root):
     return ch.check_constraints(_t(spark, root))
 
 
+# Exports -----------------------------------------------------------------------
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+
+
+def export_sales_csv(spark, root, date_from=None, date_to=None, product_id=None, user_id=None, at=None):
+    """Write the sales report CSV to a run folder; returns the file read back as text columns."""
+    flt = ReportFilter(date_from, date_to, product_id, user_id)
+    stamp = at or dt.datetime.combine(DEFAULT_AS_OF, dt.time(23, 59, 59))
+    path = export.export_sales_csv(_t(spark, root), store.run_folder(spark, "export_sales_csv"), stamp, flt)
+    return _read_csv(spark, path)
+
+
+def export_inventory_csv(spark, root, at=None):
+    """Write the inventory report CSV to a run folder; returns the file read back as text columns."""
+    stamp = at or dt.datetime.combine(DEFAULT_AS_OF, dt.time(23, 59, 59))
+    path = export.export_inventory_csv(_t(spark, root), store.run_folder(spark, "export_inventory_csv"), stamp)
+    return _read_csv(spark, path)
+
+
 # Live views --------------------------------------------------------------------
 
 

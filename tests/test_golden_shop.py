@@ -343,3 +343,20 @@ def test_stock_deltas_count_each_movement_once(spark, t):
     ], S.STOCK_MOVEMENTS)
     rows = {r.product_id: tuple(r)[1:] for r in ch.apply_stock_deltas(t.inventory, ch.movement_deltas(moves)).collect()}
     assert rows[1] == (100, 2, 98) and rows[2] == (150, 0, 150) and 404 not in rows
+
+
+def test_single_figures_agree_with_dashboard(t):
+    kpis = sales.dashboard_kpis(t, AS_OF).first()
+    assert tuple(sales.today_sales(t, AS_OF).first()) == (kpis.today_sales, kpis.today_revenue)
+    assert sales.total_revenue(t).first().total_revenue == kpis.total_revenue
+    assert sales.low_stock_count(t).first().low_stock == kpis.low_stock
+    assert sales.product_count(t).first().total_products == kpis.total_products
+    quiet = sales.today_sales(t, dt.date(2020, 1, 1)).first()
+    assert tuple(quiet) == (0, Decimal("0.00"))
+
+
+def test_collated_name_order(t):
+    from tillsight.functions.text import name_key
+
+    names = [r.name for r in t.inventory.orderBy(name_key("name", "UNICODE_CI"), "product_id").collect()]
+    assert names.index("Éclair") < names.index("Fudge")

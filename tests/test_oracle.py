@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tests.conftest import assert_same_rows
-from tillsight.operators import charts, inventory, sales, search
+from tillsight.operators import changes, charts, forecast, inventory, sales, search
 from tillsight.plans import jobs
 
 TABLES = ["staff", "inventory", "sale_headers", "sale_items", "sale_voids", "stock_movements",
@@ -58,6 +58,18 @@ CASES = {
     "cashier_daily_sales": (jobs.cashier_daily_sales, sales.CASHIER_DAILY_SALES_SQL),
     "product_daily_units": (jobs.product_daily_units, sales.PRODUCT_DAILY_UNITS_SQL),
     "product_consumption": (jobs.product_consumption, inventory.PRODUCT_CONSUMPTION_SQL),
+    "linear_trend": (jobs.linear_trend, forecast.LINEAR_TREND_SQL),
+    "volatility": (jobs.volatility, forecast.VOLATILITY_SQL),
+    "growth_rate": (jobs.growth_rate, forecast.GROWTH_RATE_SQL),
+    "trend_indicators": (jobs.trend_indicators, forecast.TREND_INDICATORS_SQL),
+    "weekday_index": (jobs.weekday_index, forecast.WEEKDAY_INDEX_SQL),
+    "monthday_index": (jobs.monthday_index, forecast.MONTHDAY_INDEX_SQL),
+    "linear_forecast": (jobs.linear_forecast, forecast.LINEAR_FORECAST_SQL),
+    "positional_seasonality": (jobs.positional_seasonality, forecast.POSITIONAL_SEASONALITY_SQL),
+    "apply_stock_deltas": (jobs.apply_stock_deltas, changes.APPLY_STOCK_DELTAS_SQL),
+    "validate_cart_lines": (jobs.validate_cart_lines, changes.VALIDATE_CART_LINES_SQL),
+    "price_carts": (jobs.price_carts, changes.PRICE_CARTS_SQL),
+    "check_constraints": (jobs.check_constraints, changes.CHECK_CONSTRAINTS_SQL),
 }
 
 ORDERED = {"recent_sales", "low_stock_products", "daily_sales", "top_products", "revenue_distribution",

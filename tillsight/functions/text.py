@@ -41,8 +41,14 @@ def matches_pattern(c: str | Column, term: str) -> Column:
     return _col(c).ilike(like_pattern(term))
 
 
-def name_key(c: str | Column) -> Column:
-    """Sort key for names: ignore case. Nulls sort first in ascending order."""
+def name_key(c: str | Column, collation: str | None = None) -> Column:
+    """Sort key for names: ignore case. Nulls sort first in ascending order.
+
+    With ``collation`` (for example ``'UNICODE_CI'``) the value is compared
+    under that collation instead of by lower-cased code points.
+    """
+    if collation is not None:
+        return F.collate(_col(c), collation)
     return F.lower(_col(c))
 
 

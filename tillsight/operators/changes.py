@@ -467,3 +467,69 @@ def check_constraints(t: ShopTables) -> DataFrame:
     for df in out[1:]:
         result = result.unionByName(df)
     return result.distinct()
+
+
+# Reference SQL over the shop tables and feeds.
+
+APPLY_STOCK_DELTAS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM stock_movements),
+net AS (SELECT product_id, sum(quantity) AS u FROM m GROUP BY 1)
+SELECT p.product_id, p.quantity AS old_quantity, CAST(coalesce(u, 0) AS BIGINT) AS net_units,
+       CAST(p.quantity - coalesce(u, 0) AS BIGINT) AS new_quantity
+FROM inventory p LEFT JOIN net USING (product_id)
+"""
+
+_CART_SQL = r"""
+WITH c AS (SELECT DISTINCT * FROM cart_lines),
+p AS (
+  SELECT cart_id, line_no, user_id, sale_date,
+    coalesce(TRY_CAST(nullif(regexp_extract(coalesce(product_id, ''), '^[ \t\n\r\v\f]*([+-]?[0-9]+)', 1), '') AS BIGINT), 0) AS pid,
+    coalesce(TRY_CAST(nullif(regexp_extract(coalesce(quantity, ''), '^[ \t\n\r\v\f]*([+-]?[0-9]+)', 1), '') AS INTEGER), 0) AS qty,
+    coalesce(TRY_CAST(round(TRY_CAST(nullif(regexp_extract(coalesce(subtotal, ''),
+      '^[ \t\n\r\v\f]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)),
+      CAST(0 AS DECIMAL(10,2))) AS sub
+  FROM c
+)
+"""
+
+VALIDATE_CART_LINES_SQL = _CART_SQL + """
+SELECT cart_id, line_no, user_id, sale_date, pid AS product_id, qty AS quantity, sub AS subtotal
+FROM p WHERE pid > 0 AND qty > 0
+"""
+
+PRICE_CARTS_SQL = _CART_SQL + """, q AS (
+  SELECT p.cart_id, p.line_no, p.pid AS product_id,
+         CAST(least(greatest(p.qty, 1), i.quantity) AS INTEGER) AS quantity, i.price AS unit_price
+  FROM p JOIN inventory i ON i.product_id = p.pid
+)
+SELECT cart_id, line_no, product_id, quantity, unit_price,
+       CAST(unit_price * quantity AS DECIMAL(20,2)) AS subtotal,
+       CAST(sum(unit_price * quantity) OVER (PARTITION BY cart_id) AS DECIMAL(20,2)) AS cart_total
+FROM q
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'staff' AS table_name, 'primary_key' AS rule, user_id AS key FROM staff GROUP BY user_id HAVING count(*) > 1 OR user_id IS NULL
+  UNION ALL SELECT 'inventory', 'primary_key', product_id FROM inventory GROUP BY product_id HAVING count(*) > 1 OR product_id IS NULL
+  UNION ALL SELECT 'sale_headers', 'primary_key', sale_id FROM sale_headers GROUP BY sale_id HAVING count(*) > 1 OR sale_id IS NULL
+  UNION ALL SELECT 'sale_items', 'primary_key', sale_item_id FROM sale_items GROUP BY sale_item_id HAVING count(*) > 1 OR sale_item_id IS NULL
+  UNION ALL SELECT 'staff', 'not_null', user_id FROM staff WHERE user_id IS NULL OR username IS NULL OR name IS NULL OR role IS NULL
+  UNION ALL SELECT 'inventory', 'not_null', product_id FROM inventory WHERE product_id IS NULL OR price IS NULL OR quantity IS NULL
+  UNION ALL SELECT 'sale_headers', 'not_null', sale_id FROM sale_headers
+    WHERE sale_id IS NULL OR user_id IS NULL OR sale_date IS NULL OR total_amount IS NULL
+  UNION ALL SELECT 'sale_items', 'not_null', sale_item_id FROM sale_items
+    WHERE sale_item_id IS NULL OR sale_id IS NULL OR product_id IS NULL OR quantity IS NULL OR subtotal IS NULL
+  UNION ALL SELECT 'staff', 'unique_username', user_id FROM staff
+    WHERE lower(username) IN (SELECT lower(username) FROM staff GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'staff', 'role_domain', user_id FROM staff WHERE role IS NOT NULL AND role NOT IN ('Admin', 'Cashier')
+  UNION ALL SELECT 'staff', 'max_length', user_id FROM staff WHERE length(username) > 100 OR length(name) > 100
+  UNION ALL SELECT 'inventory', 'max_length', product_id FROM inventory WHERE length(name) > 100
+  UNION ALL SELECT 'sale_headers', 'fk_user', sale_id FROM sale_headers h WHERE NOT EXISTS (SELECT 1 FROM staff s WHERE s.user_id = h.user_id)
+  UNION ALL SELECT 'sale_items', 'fk_sale', sale_item_id FROM sale_items i WHERE NOT EXISTS (SELECT 1 FROM sale_headers h WHERE h.sale_id = i.sale_id)
+  UNION ALL SELECT 'sale_items', 'fk_product', sale_item_id FROM sale_items i WHERE NOT EXISTS (SELECT 1 FROM inventory p WHERE p.product_id = i.product_id)
+  UNION ALL SELECT 'inventory', 'min_price', product_id FROM inventory WHERE price < 0
+  UNION ALL SELECT 'inventory', 'min_stock', product_id FROM inventory WHERE quantity < 0
+  UNION ALL SELECT 'sale_items', 'min_line_quantity', sale_item_id FROM sale_items WHERE quantity < 1
+)
+"""

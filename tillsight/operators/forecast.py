@@ -261,3 +261,57 @@ def recursive_forecast(series: DataFrame, as_of: dt.date, horizon: int = 30, by:
     h = (F.col("_i") + 1).cast("int")
     value = F.when(F.col("n") < 7, F.round(F.col("mean"), 0)).otherwise(F.round(F.col("_level"), 0))
     return out.select(*by, F.date_add(F.lit(as_of), h).alias("day"), h.alias("h"), value.alias("forecast"))
+
+
+# Reference SQL over the shop tables for the default business date, 2024-06-30:
+# the series is the sale count per day with sales from 2024-04-01 to 2024-06-30.
+_SERIES_SQL = """
+WITH s AS (
+  SELECT CAST(sale_date AS DATE) AS day, CAST(count(*) AS DOUBLE) AS y FROM sale_headers
+  WHERE sale_date >= TIMESTAMP '2024-04-01' AND sale_date < TIMESTAMP '2024-07-01' GROUP BY 1
+), ix AS (SELECT day, y, row_number() OVER (ORDER BY day) - 1 AS x, count(*) OVER () AS n FROM s),
+st AS (
+  SELECT CAST(count(*) AS BIGINT) AS n, coalesce(avg(y), 0) AS m,
+         CASE WHEN count(*) >= 2 THEN coalesce(regr_slope(y, x), 0) ELSE 0 END AS slope,
+         CASE WHEN count(*) >= 2 THEN coalesce(regr_intercept(y, x), 0) ELSE 0 END AS intercept,
+         CASE WHEN count(*) >= 2 AND avg(y) > 0 THEN stddev_pop(y) / avg(y) ELSE 0.1 END AS cv,
+         avg(y) FILTER (WHERE x < 7) AS f7, avg(y) FILTER (WHERE x >= n - 7) AS l7
+  FROM ix
+)
+"""
+
+LINEAR_TREND_SQL = _SERIES_SQL + "SELECT n, CAST(slope AS DOUBLE) AS slope, CAST(intercept AS DOUBLE) AS intercept FROM st"
+
+VOLATILITY_SQL = _SERIES_SQL + "SELECT n, CAST(m AS DOUBLE) AS mean, CAST(cv AS DOUBLE) AS cv FROM st"
+
+GROWTH_RATE_SQL = _SERIES_SQL + """
+SELECT n, CAST(CASE WHEN n >= 14 AND f7 > 0 THEN (l7 - f7) / f7 ELSE 0 END AS DOUBLE) AS g FROM st
+"""
+
+TREND_INDICATORS_SQL = _SERIES_SQL + """
+SELECT CAST(slope AS DOUBLE) AS linear_trend,
+       CAST(CASE WHEN n >= 8 AND f7 > 0 THEN (l7 - f7) / f7 ELSE 0 END AS DOUBLE) AS exponential_trend FROM st
+"""
+
+WEEKDAY_INDEX_SQL = _SERIES_SQL + """
+SELECT CAST(dayofweek(day) + 1 AS INTEGER) AS weekday,
+       CAST(CASE WHEN st.m > 0 THEN avg(y) / st.m ELSE 1.0 END AS DOUBLE) AS seasonal_index
+FROM ix, st GROUP BY 1, st.m ORDER BY 1
+"""
+
+MONTHDAY_INDEX_SQL = _SERIES_SQL + """
+SELECT CAST(dayofmonth(day) AS INTEGER) AS day_of_month,
+       CAST(CASE WHEN st.m > 0 THEN avg(y) / st.m ELSE 1.0 END AS DOUBLE) AS seasonal_index
+FROM ix, st GROUP BY 1, st.m ORDER BY 1
+"""
+
+LINEAR_FORECAST_SQL = _SERIES_SQL + """
+SELECT CAST(h AS INTEGER) AS h, CAST(greatest(slope * (n - 1 + h) + intercept, 0) AS DOUBLE) AS forecast
+FROM st, range(1, 31) t(h) ORDER BY h
+"""
+
+POSITIONAL_SEASONALITY_SQL = _SERIES_SQL + """
+SELECT CAST(p AS INTEGER) AS period, CAST(x % p AS INTEGER) AS slot,
+       CAST(CASE WHEN st.m > 0 THEN avg(y) / st.m ELSE 1.0 END AS DOUBLE) AS seasonal_index
+FROM ix, st, (VALUES (7), (30)) v(p) WHERE ix.n >= 7 GROUP BY 1, 2, st.m ORDER BY 1, 2
+"""

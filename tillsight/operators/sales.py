@@ -163,6 +163,29 @@ GROUP BY s.name ORDER BY last_sale_date DESC, cashier_name
 """
 
 
+def today_sales(t: ShopTables, as_of: dt.date) -> DataFrame:
+    """Count and summed header total of sales on day ``as_of``; (0, 0.00) when none."""
+    today = day_range("sale_date", as_of, as_of)
+    return t.sale_headers.where(today).agg(
+        F.count(F.lit(1)).alias("today_sales"), _money_sum("total_amount").alias("today_revenue")
+    )
+
+
+def total_revenue(t: ShopTables) -> DataFrame:
+    """All-time sum of header totals; 0.00 when there are no sales."""
+    return t.sale_headers.agg(_money_sum("total_amount").alias("total_revenue"))
+
+
+def low_stock_count(t: ShopTables, threshold: int = 10) -> DataFrame:
+    """Products under ``threshold`` units, zero and negative stock included."""
+    return t.inventory.agg(F.count_if(F.col("quantity") < threshold).alias("low_stock"))
+
+
+def product_count(t: ShopTables) -> DataFrame:
+    """Number of products in the catalogue."""
+    return t.inventory.agg(F.count(F.lit(1)).alias("total_products"))
+
+
 def dashboard_kpis(t: ShopTables, as_of: dt.date) -> DataFrame:
     """Headline figures: one conditional aggregate per table, crossed."""
     today = day_range("sale_date", as_of, as_of)

@@ -25,6 +25,16 @@ from tillsight.functions.dates import weekday_sunday0
 from tillsight.functions.noise import seeded_uniform
 
 
+def half_up(c: Column) -> Column:
+    """Round half-up to an integer after snapping to 9 decimals.
+
+    The fitted values are ratios of small integers; a value that is exactly
+    a half can come out of double arithmetic a hair below or above it, and the
+    snap keeps such float noise from deciding the rounding.
+    """
+    return F.round(F.round(c, 9), 0)
+
+
 def _window(by: tuple[str, ...]):
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
 
@@ -203,7 +213,7 @@ def sales_forecast(
     if seed is not None:
         u = seeded_uniform(seed, -50, 50, *[F.col(c) for c in by], h)
         p = p + p * F.col("cv") * u / F.lit(1000.0)
-    value = F.round(F.greatest(p, F.lit(0.0)), 0)
+    value = half_up(F.greatest(p, F.lit(0.0)))
     has_history = F.coalesce(F.col("n"), F.lit(0)) > 0
     forecast = F.when(has_history, value).otherwise(F.lit(1.0)).cast("bigint")
     return steps.select(*by, day.alias("day"), h.cast("int").alias("h"), forecast.alias("forecast"))
@@ -259,7 +269,7 @@ def recursive_forecast(series: DataFrame, as_of: dt.date, horizon: int = 30, by:
     levels = fitted.withColumn("_path", F.slice(path, 2, horizon))
     out = levels.select(*by, "n", "mean", F.posexplode("_path").alias("_i", "_level"))
     h = (F.col("_i") + 1).cast("int")
-    value = F.when(F.col("n") < 7, F.round(F.col("mean"), 0)).otherwise(F.round(F.col("_level"), 0))
+    value = F.when(F.col("n") < 7, half_up(F.col("mean"))).otherwise(half_up(F.col("_level")))
     return out.select(*by, F.date_add(F.lit(as_of), h).alias("day"), h.alias("h"), value.alias("forecast"))
 
 

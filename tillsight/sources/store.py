@@ -8,6 +8,7 @@ overwritten.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -29,10 +30,18 @@ SEED_PRODUCTS = [
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required. A local session without one gets a
+    fresh folder of its own, since there every task shares the machine.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 

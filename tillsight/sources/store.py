@@ -56,16 +56,27 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     return path
 
 
-def publish_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
+# Published sort order: sale headers by time, so Parquet row-group statistics
+# on sale_date are tight and trailing-window filters skip old data; lines by
+# sale id, which rises with time.
+LAYOUT = {"sale_headers": ["sale_date", "sale_id"], "sale_items": ["sale_id", "sale_item_id"]}
+
+
+def publish_tables(spark: SparkSession, source: str, target: str, layout: bool = True) -> DataFrame:
     """Read the four shop tables from ``source`` under their declared schemas
     and write them to ``target``.
 
-    Returns ``table_name, row_count``: the rows written, counted from the
-    written files.
+    With ``layout`` the fact tables are range-partitioned and sorted on
+    :data:`LAYOUT` before writing (every row kept as read). Returns
+    ``table_name, row_count``: the rows written, counted from the written
+    files.
     """
     counts = None
     for name in S.SHOP_TABLES:
-        write_table(read_table(spark, source, name), target, name)
+        df = read_table(spark, source, name)
+        if layout and name in LAYOUT:
+            df = df.repartitionByRange(*LAYOUT[name]).sortWithinPartitions(*LAYOUT[name])
+        write_table(df, target, name)
         written = spark.read.parquet(table_path(target, name)).agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
         )

@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m tillsight.plans <job> <root> [--out PATH] [--param name=value ...]
-    spark-submit --py-files tillsight.zip -m tillsight.plans ...
+    spark-submit --py-files tillsight.zip tillsight/plans/__main__.py <job> <root> ...
 
 The result is written as Parquet to ``--out`` when given, otherwise its first
 rows are shown. Parameters are passed to the job as keyword arguments; dates

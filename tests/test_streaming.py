@@ -40,7 +40,7 @@ def test_live_daily_sales_equals_batch_after_restart(spark, feed_root):
     src, root = feed_root
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _restart(spark, lambda s, f, trig: live.start_daily_sales(s, f, trig)[0], "sale_headers", root, folder)
-    got = live.latest_snapshot(spark, f"{folder}/snapshots")
+    got = live.latest_rows(spark, f"{folder}/changes", ["day"])
     want = sales.daily_counts(read_table(spark, src, "sale_headers"))
     assert_same_rows(got.collect(), want.collect())
 
@@ -85,3 +85,22 @@ def test_live_rankings_and_kpis(spark, feed_root):
     per = window.groupBy("product_id").agg(F.sum("quantity").alias("v")).join(t.inventory, "product_id")
     top = [r.product_id for r in per.orderBy(F.col("v").desc(), "product_id").limit(5).collect()]
     assert [r.product_id for r in ranks.where("metric = 'units'").orderBy("position").collect()] == top
+
+
+def test_refresh_writes_only_changed_days(spark, feed_root):
+    src, _ = feed_root
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    headers = read_table(spark, src, "sale_headers")
+    early = headers.where(F.col("sale_date") < F.lit("2024-06-01").cast("timestamp_ntz"))
+    late = headers.where(F.col("sale_date") >= F.lit("2024-06-01").cast("timestamp_ntz"))
+    early.write.parquet(f"{root}/sale_headers.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    live.start_daily_sales(live.stream_table(spark, root, "sale_headers"), folder, live.DRAIN)[0].awaitTermination()
+    late.write.mode("append").parquet(f"{root}/sale_headers.parquet")
+    live.start_daily_sales(live.stream_table(spark, root, "sale_headers"), folder, live.DRAIN)[0].awaitTermination()
+    log = spark.read.parquet(f"{folder}/changes")
+    newest = log.agg(F.max("batch_id")).first()[0]
+    changed = {r.day for r in log.where(F.col("batch_id") == newest).collect()}
+    assert changed == {r.day for r in sales.daily_counts(late).collect()}
+    got = live.latest_rows(spark, f"{folder}/changes", ["day"])
+    assert_same_rows(got.collect(), sales.daily_counts(headers).collect())

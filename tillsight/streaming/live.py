@@ -1,11 +1,13 @@
 """Live views kept current by Structured Streaming.
 
 Each view is a streaming aggregate whose state is keyed by something bounded
-(a calendar day, a product, or nothing), run in complete mode, and written
-per micro-batch by :class:`SnapshotSink`: the batch's full result goes to
-partition ``batch_id=N`` of a snapshot table with dynamic partition
-overwrite, so a re-executed batch rewrites the same partition (idempotent)
-and readers take the newest partition. The checkpoint holds source offsets
+(a calendar day, a product, or nothing). Views keyed by day or product run
+in update mode and write only the changed rows per refresh
+(:class:`ChangelogSink`; readers take each key's newest row); views that need
+the whole state at once (rankings, the headline figures, the forecast) run
+in complete mode (:class:`SnapshotSink`; readers take the newest snapshot).
+Either way a batch goes to partition ``batch_id=N`` with dynamic partition
+overwrite, so a re-executed batch rewrites the same partition (idempotent). The checkpoint holds source offsets
 and state, so a stopped query resumes without loss or double counting.
 
 Sale headers arrive in file order with some sales keyed in days late; no
@@ -80,6 +82,30 @@ class SnapshotSink:
         )
 
 
+class ChangelogSink(SnapshotSink):
+    """``foreachBatch`` sink for update mode: each batch's changed rows as one partition.
+
+    Readers take, per key, the row of the newest batch (:func:`latest_rows`).
+    Only keys whose state changed are written per refresh.
+    """
+
+    def __init__(self, folder: str, keys: list[str], transform: Callable[[DataFrame, int], DataFrame] | None = None):
+        super().__init__(folder, transform)
+        self.keys = keys
+
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/changes"
+
+
+def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Per key, the row written by the newest batch of a changelog table."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest snapshot partition of a snapshot table."""
     snaps = spark.read.parquet(path)
@@ -88,8 +114,9 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _start(agg: DataFrame, sink: SnapshotSink, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+    mode = "update" if isinstance(sink, ChangelogSink) else "complete"
     return (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode(mode)
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
@@ -104,6 +131,8 @@ def _drain(spark: SparkSession, query: StreamingQuery, sink: SnapshotSink, empty
         spark.read.parquet(sink.path).schema
     except AnalysisException:
         sink(empty, -1)
+    if isinstance(sink, ChangelogSink):
+        return latest_rows(spark, sink.path, sink.keys)
     return latest_snapshot(spark, sink.path)
 
 
@@ -118,8 +147,11 @@ def daily_sales_state(headers: DataFrame) -> DataFrame:
 
 
 def start_daily_sales(headers: DataFrame, folder: str, trigger: dict = REFRESH) -> tuple[StreamingQuery, SnapshotSink]:
-    """Keep the per-day count and revenue current from a stream of sale headers."""
-    sink = SnapshotSink(folder)
+    """Keep the per-day count and revenue current from a stream of sale headers.
+
+    Runs in update mode: each refresh writes only the days that changed.
+    """
+    sink = ChangelogSink(folder, ["day"])
     return _start(daily_sales_state(headers), sink, f"{folder}/checkpoint", trigger, "live_daily_sales"), sink
 
 
@@ -288,8 +320,12 @@ def stock_view(state: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def start_stock_alerts(movements, inventory, folder, as_of, trigger: dict = REFRESH):
-    """Keep stock, low-stock flags and weekly units current from signed movements."""
-    sink = SnapshotSink(folder, lambda batch, _id: stock_view(batch, inventory))
+    """Keep stock, low-stock flags and weekly units current from signed movements.
+
+    Runs in update mode: each refresh writes only the products whose
+    movements changed, joined to the opening stock.
+    """
+    sink = ChangelogSink(folder, ["product_id"], lambda batch, _id: stock_view(batch, inventory))
     return _start(stock_state(movements, as_of), sink, f"{folder}/checkpoint", trigger, "live_stock_alerts"), sink
 
 

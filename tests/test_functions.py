@@ -66,3 +66,10 @@ def test_seeded_uniform_in_range(spark):
     assert min(values) >= -50 and max(values) <= 50 and len(set(values)) > 50
     again = [r.u for r in spark.range(0, 500).repartition(3).orderBy("id").select(seeded_uniform(7, -50, 50, F.col("id")).alias("u")).collect()]
     assert again == values
+
+
+def test_accent_insensitive_match_on_request(spark):
+    df = spark.createDataFrame([("Café",), ("Zoë Park",), ("plain",), (None,)], "s string")
+    assert [r.s for r in df.where(contains_text("s", "cafe", ignore_accents=True)).collect()] == ["Café"]
+    assert [r.s for r in df.where(contains_text("s", "ZOE", ignore_accents=True)).collect()] == ["Zoë Park"]
+    assert df.where(contains_text("s", "cafe")).count() == 0

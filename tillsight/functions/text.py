@@ -22,8 +22,14 @@ def form_trim(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(TRIM_CHARACTERS))
 
 
-def contains_text(c: str | Column, term: str) -> Column:
-    """Literal substring match ignoring case (not accents); null never matches."""
+def contains_text(c: str | Column, term: str, ignore_accents: bool = False) -> Column:
+    """Literal substring match ignoring case; null never matches.
+
+    Accents count by default; ``ignore_accents=True`` compares under the
+    case- and accent-insensitive ``UNICODE_CI_AI`` collation.
+    """
+    if ignore_accents:
+        return F.collate(_col(c), "UNICODE_CI_AI").contains(F.lit(term))
     return F.lower(_col(c)).contains(F.lower(F.lit(term)))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import day_range, trailing_window
-from tillsight.functions.formats import day_label
 from tillsight.functions.text import name_key
 from tillsight.operators.calendar import fill_calendar
 from tillsight.operators.filters import NO_FILTER, ReportFilter, summary_range

@@ -163,3 +163,49 @@ def test_user_changes(spark, root):
                               ("Admin" if r.role == "Admin" else "Cashier") if hit else None)
     assert got_ups == want_ups
 
+
+
+def _apply_in_order(pc, inv, items):
+    """The batch applied one row at a time, as a till back office would."""
+    stock = {int(r.product_id): (r["name"], r.description, Decimal(str(r.price)).quantize(Decimal("0.01")),
+                                 int(r.quantity)) for _, r in inv.iterrows()}
+    sold = set(items.product_id)
+    next_id = int(inv.product_id.max())
+    status = {}
+    for _, r in pc.sort_values("seq").iterrows():
+        cleaned = (trim(r["name"]) or "", trim(r.description) or "", form_money(r.price), form_int(r.quantity))
+        pid = None if pd.isna(r.product_id) else int(r.product_id)
+        if r.op == "add":
+            next_id += 1
+            stock[next_id] = cleaned
+            status[r.seq] = "added"
+        elif r.op == "update":
+            if pid in stock:
+                stock[pid] = cleaned
+                status[r.seq] = "updated"
+            else:
+                status[r.seq] = "unknown"
+        elif pid is not None and pid in sold:
+            status[r.seq] = "refused"
+        elif pid in stock:
+            del stock[pid]
+            status[r.seq] = "deleted"
+        else:
+            status[r.seq] = "unknown"
+    return status, stock
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mixed_catalogue_batch_equals_sequential_application(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    t = load_tables(spark, root)
+    out = ch.apply_catalogue_changes(t, read_table(spark, root, "product_changes"))
+    want_status, want_stock = _apply_in_order(frame(root, "product_changes"), frame(root, "inventory"),
+                                              frame(root, "sale_items"))
+    assert {r.seq: r.status for r in out.result.collect()} == want_status
+    got_stock = {r.product_id: (r.name, r.description, r.price, r.quantity) for r in out.tables["inventory"].collect()}
+    assert set(got_stock) == set(want_stock)
+    edited = {int(p) for p in frame(root, "product_changes").product_id.dropna()}
+    for pid in edited & set(got_stock):
+        g, w = got_stock[pid], want_stock[pid]
+        assert (g[2], g[3]) == (w[2], w[3]), pid

@@ -288,17 +288,18 @@ def delete_products(t: ShopTables, changes: DataFrame) -> ChangeResult:
 def apply_catalogue_changes(t: ShopTables, changes: DataFrame) -> ChangeResult:
     """Apply additions, edits and deletions of one batch in seq order.
 
-    Additions get new ids, so later rows of the batch cannot name them. For an
-    existing product, the first delete that is not refused removes it; an
-    edit before that delete is superseded, an edit after it finds no product
-    (``unknown``). A delete of a product that still has lines is ``refused``
-    and later edits apply. One status row per change row.
+    Additions get new ids, so later rows of the batch cannot name them. A
+    delete of a product that any line refers to is ``refused`` (as in
+    :func:`delete_products`); otherwise the first delete of an existing
+    product removes it. An edit before that delete is superseded, an edit
+    after it (or of an id never in the catalogue) finds no product
+    (``unknown``). One status row per change row.
     """
     added = add_products(t, changes)
-    named = changes.where(F.col("op").isin("update", "delete") & F.col("product_id").isNotNull())
+    named = changes.where(F.col("op").isin("update", "delete"))
     referenced = (
         t.sale_items.select("product_id")
-        .join(named.select("product_id").distinct(), "product_id", "left_semi")
+        .join(named.select("product_id").where(F.col("product_id").isNotNull()).distinct(), "product_id", "left_semi")
         .distinct()
         .withColumn("_ref", F.lit(True))
     )
@@ -310,11 +311,14 @@ def apply_catalogue_changes(t: ShopTables, changes: DataFrame) -> ChangeResult:
         .agg(F.min("seq").alias("_deleted_at"))
     )
     flagged = flagged.join(first_delete, "product_id", "left")
-    alive = F.col("_known") & (F.col("_deleted_at").isNull() | (F.col("seq") < F.col("_deleted_at")))
+    alive = F.coalesce(F.col("_known"), F.lit(False)) & (
+        F.col("_deleted_at").isNull() | (F.col("seq") < F.col("_deleted_at"))
+    )
+    deleting = F.col("op") == "delete"
     status = (
-        F.when((F.col("op") == "delete") & (F.col("seq") == F.col("_deleted_at")), F.lit("deleted"))
-        .when((F.col("op") == "delete") & alive & F.col("_ref"), F.lit("refused"))
-        .when(F.col("op") == "delete", F.lit("unknown"))
+        F.when(deleting & F.col("_ref"), F.lit("refused"))
+        .when(deleting & (F.col("seq") == F.col("_deleted_at")), F.lit("deleted"))
+        .when(deleting, F.lit("unknown"))
         .when(alive, F.lit("updated"))
         .otherwise(F.lit("unknown"))
     )

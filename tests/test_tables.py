@@ -59,3 +59,26 @@ def test_seed_respects_existing_admin_and_catalogue(spark):
     assert new_staff.count() == 0 and new_products.count() == 0
     empty_staff = spark.createDataFrame([(7, "boss", "Boss", "Admin")], S.STAFF)
     assert [r.user_id for r in store.seed_rows(empty_staff, inventory)[0].collect()] == [8]
+
+
+def test_day_partitions_prune_day_range_reads(spark, data_dir):
+    import contextlib
+    import datetime as dt
+    import io
+
+    from tests.conftest import assert_same_rows
+
+    src = f"{data_dir}/sf0.001"
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/shop"
+    store.publish_tables(spark, src, target, partition_days=True).collect()
+    parted, plain = load_tables(spark, target), load_tables(spark, src)
+    first, last = dt.date(2024, 6, 1), dt.date(2024, 6, 30)
+    got = parted.sales_in_days(first, last)
+    assert got.columns == ["sale_id", "user_id", "sale_date", "total_amount"]
+    assert_same_rows(got.collect(), plain.sales_in_days(first, last).collect())
+    assert parted.sale_headers.count() == plain.sale_headers.count()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain("formatted")
+    assert "PartitionFilters: [isnotnull(sale_day" in buf.getvalue()
+    assert "2024-06-01" in buf.getvalue().split("PartitionFilters:")[1].split("\n")[0]

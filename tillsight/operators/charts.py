@@ -95,7 +95,7 @@ UNION ALL SELECT NULL, 'No Sales', CAST(100 AS DECIMAL(20,2)) WHERE (SELECT coun
 
 def history_series(t: ShopTables, as_of: dt.date, days: int = 90, by: tuple[str, ...] = ()) -> DataFrame:
     """The forecast's input: daily sale counts over the trailing window."""
-    return sales.daily_history(t.sale_headers, as_of, days, by)
+    return sales.daily_history(t.sales_in_days(as_of - dt.timedelta(days=days), as_of), as_of, days, by)
 
 
 def forecast_timeline(t: ShopTables, as_of: dt.date, series: DataFrame | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import day_range, trailing_window
+from tillsight.functions.dates import day_range
 from tillsight.functions.text import name_key
 from tillsight.schema import MONEY_SUM
 from tillsight.sources.tables import ShopTables
@@ -28,7 +28,7 @@ def _consumption(t: ShopTables, as_of: dt.date, products: DataFrame, few: bool)
     if few:
         lines = lines.join(F.broadcast(products.select("product_id")), "product_id", "left_semi")
     sold_all = lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("sold_all"))
-    recent = t.sale_headers.where(trailing_window("sale_date", as_of, max(WINDOWS))).select("sale_id", "sale_date")
+    recent = t.sales_in_days(as_of - dt.timedelta(days=max(WINDOWS)), as_of).select("sale_id", "sale_date")
     windowed = (
         lines.join(recent, "sale_id")
         .groupBy("product_id")

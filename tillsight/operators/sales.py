@@ -31,9 +31,13 @@ def _cashiers(t: ShopTables) -> DataFrame:
     return t.staff.select("user_id", F.col("name").alias("cashier_name"))
 
 
-def sales_with_cashier(t: ShopTables, sort: bool = True) -> DataFrame:
-    """Every sale whose cashier is in staff, with ``cashier_name``, newest first."""
-    out = t.sale_headers.select(*SALE_COLUMNS).join(_cashiers(t), "user_id").select(
+def sales_with_cashier(t: ShopTables, sort: bool = True, headers: DataFrame | None = None) -> DataFrame:
+    """Every sale whose cashier is in staff, with ``cashier_name``, newest first.
+
+    ``headers`` narrows the sales (for example to a day range).
+    """
+    headers = t.sale_headers if headers is None else headers
+    out = headers.select(*SALE_COLUMNS).join(_cashiers(t), "user_id").select(
         *SALE_COLUMNS, "cashier_name"
     )
     return out.orderBy(F.col("sale_date").desc(), "sale_id") if sort else out
@@ -119,7 +123,7 @@ def product_sales_history(t: ShopTables, as_of: dt.date, days: int = 90) -> Data
     per product) and carry null line columns. A line outside the window keeps
     its row with a null ``sale_date``.
     """
-    recent = t.sale_headers.where(trailing_window("sale_date", as_of, days)).select("sale_id", "sale_date")
+    recent = t.sales_in_days(as_of - dt.timedelta(days=days), as_of).select("sale_id", "sale_date")
     products = t.inventory.select("product_id", "name", "quantity")
     lines = (
         t.sale_items.select("sale_item_id", "sale_id", "product_id", F.col("quantity").alias("units"))
@@ -164,8 +168,7 @@ GROUP BY s.name ORDER BY last_sale_date DESC, cashier_name
 
 def today_sales(t: ShopTables, as_of: dt.date) -> DataFrame:
     """Count and summed header total of sales on day ``as_of``; (0, 0.00) when none."""
-    today = day_range("sale_date", as_of, as_of)
-    return t.sale_headers.where(today).agg(
+    return t.sales_in_days(as_of, as_of).agg(
         F.count(F.lit(1)).alias("today_sales"), _money_sum("total_amount").alias("today_revenue")
     )
 
@@ -223,7 +226,7 @@ def daily_counts(headers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def daily_sales(t: ShopTables, as_of: dt.date, days: int = 30) -> DataFrame:
     """Zero-filled count and revenue for ``as_of - days`` to ``as_of - 1``."""
     first, last = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
-    counts = daily_counts(t.sale_headers.where(day_range("sale_date", first, last)))
+    counts = daily_counts(t.sales_in_days(first, last))
     return fill_calendar(counts, first, last, {"sales_count": 0, "revenue": 0}).orderBy("day")
 
 
@@ -244,8 +247,8 @@ FROM days LEFT JOIN agg USING (day) ORDER BY day
 """
 
 
-def _filtered_headers(t: ShopTables, flt: ReportFilter) -> DataFrame:
-    headers = t.sale_headers.select(*SALE_COLUMNS)
+def _filtered_headers(t: ShopTables, flt: ReportFilter, first: dt.date, last: dt.date) -> DataFrame:
+    headers = t.sales_in_days(first, last).select(*SALE_COLUMNS)
     if flt.user_id is not None:
         headers = headers.where(F.col("user_id") == F.lit(flt.user_id))
     return headers
@@ -262,7 +265,7 @@ def daily_sales_filtered(t: ShopTables, flt: ReportFilter, as_of: dt.date) -> Da
         first, last = as_of, as_of - dt.timedelta(days=1)
     else:
         first, last = rng
-    headers = _filtered_headers(t, flt).where(day_range("sale_date", first, last))
+    headers = _filtered_headers(t, flt, first, last)
     if flt.product_id is not None:
         holding = t.sale_items.where(F.col("product_id") == F.lit(flt.product_id)).select("sale_id")
         headers = headers.join(holding, "sale_id", "left_semi")
@@ -322,7 +325,7 @@ FROM sale_headers GROUP BY 1, 2 ORDER BY 1, 2
 
 def report_lines(t: ShopTables, flt: ReportFilter) -> DataFrame:
     """Lines joined to their sale, cashier and product under the filters."""
-    headers = t.sale_headers.select(*SALE_COLUMNS).where(flt.header_condition())
+    headers = t.sales_in_days(flt.date_from, flt.date_to).select(*SALE_COLUMNS).where(flt.header_condition())
     lines = t.sale_items.select("sale_item_id", "sale_id", "product_id", "quantity", "subtotal")
     if flt.product_id is not None:
         lines = lines.where(F.col("product_id") == F.lit(flt.product_id))
@@ -373,7 +376,7 @@ def _rank_products(per_product: DataFrame, t: ShopTables, value: str, k: int) ->
 
 
 def _window_lines(t: ShopTables, as_of: dt.date, days: int) -> DataFrame:
-    window = t.sale_headers.where(trailing_window("sale_date", as_of, days)).select("sale_id")
+    window = t.sales_in_days(as_of - dt.timedelta(days=days), as_of).select("sale_id")
     return t.sale_items.select("sale_id", "product_id", "quantity", "subtotal").join(window, "sale_id", "left_semi")
 
 
@@ -416,7 +419,7 @@ def top_products_filtered(t: ShopTables, flt: ReportFilter, as_of: dt.date, k: i
         first, last = as_of, as_of - dt.timedelta(days=1)
     else:
         first, last = rng
-    headers = _filtered_headers(t, flt).where(day_range("sale_date", first, last)).select("sale_id")
+    headers = _filtered_headers(t, flt, first, last).select("sale_id")
     lines = t.sale_items.select("sale_id", "product_id", "quantity")
     if flt.product_id is not None:
         lines = lines.where(F.col("product_id") == F.lit(flt.product_id))
@@ -473,7 +476,7 @@ def product_daily_units(t: ShopTables, as_of: dt.date, days: int = 30) -> DataFr
     (product, day) before the product × day grid is joined.
     """
     first = as_of - dt.timedelta(days=days - 1)
-    headers = t.sale_headers.where(day_range("sale_date", first, as_of)).select(
+    headers = t.sales_in_days(first, as_of).select(
         "sale_id", F.to_date("sale_date").alias("day")
     )
     per_day = (
@@ -513,7 +516,7 @@ def product_day_sales(t: ShopTables, as_of: dt.date, days: int = 90) -> DataFram
     Days without such a sale are absent. This is the per-product series the
     keyed forecast is fitted on.
     """
-    headers = t.sale_headers.where(trailing_window("sale_date", as_of, days)).select(
+    headers = t.sales_in_days(as_of - dt.timedelta(days=days), as_of).select(
         "sale_id", F.to_date("sale_date").alias("day")
     )
     return (

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import day_range
 from tillsight.functions.formats import EXPORT_DATETIME
 from tillsight.functions.text import contains_text, form_trim, matches_pattern, name_key
 from tillsight.operators.sales import sales_with_cashier
@@ -39,15 +38,14 @@ def search_sales(t: ShopTables, term: str = "el", day: dt.date | None = None, k:
 
     An empty term matches all; ``day`` keeps one calendar day; newest ``k``.
     """
-    sales = sales_with_cashier(t, sort=False)
+    headers = t.sales_in_days(day, day) if day is not None else None
+    sales = sales_with_cashier(t, sort=False, headers=headers)
     if term:
         sales = sales.where(
             matches_pattern("cashier_name", term)
             | matches_pattern(F.col("sale_id").cast("string"), term)
             | matches_pattern(F.date_format("sale_date", EXPORT_DATETIME), term)
         )
-    if day is not None:
-        sales = sales.where(day_range("sale_date", day, day))
     return sales.orderBy(*_newest_first()).limit(k).select(*SALE_LIST_COLUMNS)
 
 
@@ -132,21 +130,14 @@ def browse_sales(
     sort: str = "date_desc",
 ) -> DataFrame:
     """The sales list under the list page's filters and a chosen sort; no limit."""
-    sales = sales_with_cashier(t, sort=False)
+    first, last = (day, day) if day is not None else (start, end)
+    sales = sales_with_cashier(t, sort=False, headers=t.sales_in_days(first, last))
     if len(term) >= 2:
         sales = sales.where(
             F.col("sale_id").cast("string").contains(term)
             | F.date_format("sale_date", EXPORT_DATETIME).contains(term)
             | contains_text("cashier_name", term)
         )
-    if day is not None:
-        sales = sales.where(day_range("sale_date", day, day))
-    else:
-        if start is not None:
-            sales = sales.where(F.col("sale_date") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
-        if end is not None:
-            stop = end + dt.timedelta(days=1)
-            sales = sales.where(F.col("sale_date") < F.lit(stop.isoformat()).cast("timestamp_ntz"))
     sales = sales.where(F.col("total_amount") >= F.lit(min_amount).cast("decimal(12,2)"))
     if max_amount is not None:
         sales = sales.where(F.col("total_amount") <= F.lit(max_amount).cast("decimal(12,2)"))
@@ -179,8 +170,7 @@ def sales_in_period(t: ShopTables, as_of: dt.date, period: str = "week") -> Data
     else:
         raise ValueError(f"unknown period {period!r}")
     return (
-        sales_with_cashier(t, sort=False)
-        .where(day_range("sale_date", first, last))
+        sales_with_cashier(t, sort=False, headers=t.sales_in_days(first, last))
         .orderBy(*_newest_first())
         .select(*SALE_LIST_COLUMNS)
     )

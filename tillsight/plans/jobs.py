@@ -38,8 +38,10 @@ def _t(spark: SparkSession, root: str):
     return load_tables(spark, root)
 
 
-def _history(spark, root, as_of, days=90):
-    return sales.daily_history(_t(spark, root).sale_headers, as_of_date(as_of), days)
+def _history(spark, root, as_of, days=90, by=()):
+    day = as_of_date(as_of)
+    headers = _t(spark, root).sales_in_days(day - dt.timedelta(days=days), day)
+    return sales.daily_history(headers, day, days, by)
 
 
 def as_of_date(value) -> dt.date:
@@ -201,9 +203,7 @@ def product_sales_forecast(spark, root, as_of=None, horizon=30):
 
 
 def cashier_sales_patterns(spark, root, as_of=None):
-    t = _t(spark, root)
-    series = sales.daily_history(t.sale_headers, as_of_date(as_of), 90, by=("user_id",))
-    return fc.sales_patterns(series, by=("user_id",))
+    return fc.sales_patterns(_history(spark, root, as_of, 90, ("user_id",)), by=("user_id",))
 
 
 # Sales lists, receipts and reports ---------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight import schema as S
-from tillsight.sources.tables import read_table, table_path
+from tillsight.sources.tables import SALE_DAY, read_table, table_path
 
 # The default administrator and the five sample products a new shop starts with.
 SEED_ADMIN = ("admin", "System Administrator", "Admin")
@@ -50,9 +50,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/tillsight/{job}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
+def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists",
+                partition_by: list[str] | None = None) -> str:
     path = table_path(root, name)
-    df.write.mode(mode).parquet(path)
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -62,21 +66,30 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
 LAYOUT = {"sale_headers": ["sale_date", "sale_id"], "sale_items": ["sale_id", "sale_item_id"]}
 
 
-def publish_tables(spark: SparkSession, source: str, target: str, layout: bool = True) -> DataFrame:
+def publish_tables(
+    spark: SparkSession, source: str, target: str, layout: bool = True, partition_days: bool = False
+) -> DataFrame:
     """Read the four shop tables from ``source`` under their declared schemas
     and write them to ``target``.
 
     With ``layout`` the fact tables are range-partitioned and sorted on
-    :data:`LAYOUT` before writing (every row kept as read). Returns
-    ``table_name, row_count``: the rows written, counted from the written
-    files.
+    :data:`LAYOUT` before writing (every row kept as read). With
+    ``partition_days`` the sale headers are also written in one folder per
+    calendar day (the ``sale_day`` partition column), which lets day-range
+    reads skip every other day; reads project the column away again.
+    Returns ``table_name, row_count``: the rows written, counted from the
+    written files.
     """
     counts = None
     for name in S.SHOP_TABLES:
         df = read_table(spark, source, name)
         if layout and name in LAYOUT:
             df = df.repartitionByRange(*LAYOUT[name]).sortWithinPartitions(*LAYOUT[name])
-        write_table(df, target, name)
+        partition_by = None
+        if partition_days and name == "sale_headers":
+            df = df.withColumn(SALE_DAY, F.to_date("sale_date"))
+            partition_by = [SALE_DAY]
+        write_table(df, target, name, partition_by=partition_by)
         written = spark.read.parquet(table_path(target, name)).agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
         )

@@ -10,6 +10,7 @@ fit fails the job.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight import schema as S
+from tillsight.functions.dates import ntz
+
+# Optional partition column of a published sale-header table: the calendar
+# day of sale_date. Day-range reads filter on it so only the days wanted are
+# opened (row-group statistics on zone-less timestamps are not used for
+# skipping by the Parquet reader, while partition pruning always applies).
+SALE_DAY = "sale_day"
 
 
 class SchemaMismatch(ValueError):
@@ -76,29 +84,32 @@ def read_table(spark: SparkSession, root: str, name: str, declared: T.StructType
 
 
 class ShopTables:
-    """The four shop tables, read lazily on first use.
+    """The four shop tables (and the feeds), read lazily on first use.
 
     Build it from a folder with :func:`load_tables`, or from DataFrames with
-    :meth:`of` (each is conformed to its declared schema).
+    :meth:`of`. Every table is conformed to its declared schema when used.
     """
 
     def __init__(self, loaders: dict[str, Callable[[], DataFrame]]):
         self._loaders = dict(loaders)
+        self._raw: dict[str, DataFrame] = {}
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, **frames: DataFrame) -> "ShopTables":
-        loaders = {}
-        for name, df in frames.items():
-            declared = S.ALL_TABLES[name]
-            loaders[name] = (lambda d=df, s=declared, n=name: conform(d, s, n))
-        return cls(loaders)
+        return cls({name: (lambda d=df: d) for name, df in frames.items()})
 
-    def table(self, name: str) -> DataFrame:
-        if name not in self._cache:
+    def raw(self, name: str) -> DataFrame:
+        """The table as stored, before projection onto its declared schema."""
+        if name not in self._raw:
             if name not in self._loaders:
                 raise KeyError(f"table {name} is not available")
-            self._cache[name] = self._loaders[name]()
+            self._raw[name] = self._loaders[name]()
+        return self._raw[name]
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = conform(self.raw(name), S.ALL_TABLES[name], name)
         return self._cache[name]
 
     def replace(self, **frames: DataFrame) -> "ShopTables":
@@ -108,6 +119,26 @@ class ShopTables:
             loaders[name] = (lambda d=df: d)
         return ShopTables(loaders)
 
+    def sales_in_days(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """Sale headers dated on a calendar day from ``first`` to ``last`` (either end open).
+
+        The bounds are zone-less timestamp literals; when the stored table
+        is partitioned by :data:`SALE_DAY`, the same range also prunes
+        partitions, so days outside it are never read.
+        """
+        raw = self.raw("sale_headers")
+        cond = F.lit(True)
+        if first is not None:
+            cond = cond & (F.col("sale_date") >= ntz(first))
+        if last is not None:
+            cond = cond & (F.col("sale_date") < ntz(last + dt.timedelta(days=1)))
+        if SALE_DAY in raw.columns:
+            if first is not None:
+                cond = cond & (F.col(SALE_DAY) >= F.lit(first))
+            if last is not None:
+                cond = cond & (F.col(SALE_DAY) <= F.lit(last))
+        return conform(raw.where(cond), S.SALE_HEADERS, "sale_headers")
+
     @property
     def staff(self) -> DataFrame:
         return self.table("staff")
@@ -127,5 +158,5 @@ class ShopTables:
 
 def load_tables(spark: SparkSession, root: str) -> ShopTables:
     """Shop tables and feeds under ``root``, each read on first use."""
-    loaders = {name: (lambda n=name: read_table(spark, root, n)) for name in S.ALL_TABLES}
+    loaders = {name: (lambda n=name: spark.read.parquet(table_path(root, n))) for name in S.ALL_TABLES}
     return ShopTables(loaders)

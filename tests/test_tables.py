@@ -82,3 +82,38 @@ def test_day_partitions_prune_day_range_reads(spark, data_dir):
         got.explain("formatted")
     assert "PartitionFilters: [isnotnull(sale_day" in buf.getvalue()
     assert "2024-06-01" in buf.getvalue().split("PartitionFilters:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("job", ["top_products", "revenue_distribution", "product_daily_units", "product_consumption",
+                                 "inventory_forecast", "inventory_forecast_all", "product_sales_forecast",
+                                 "daily_sales", "sales_forecast_timeline", "cashier_sales_patterns",
+                                 "product_sales_history", "sales_in_period", "search_sales"])
+def test_jobs_agree_on_day_partitioned_tables(spark, data_dir, job, partitioned_copy):
+    from tests.conftest import assert_same_rows
+    from tillsight.plans import jobs
+
+    src = f"{data_dir}/sf0.01"
+    fn = getattr(jobs, job)
+    assert_same_rows(fn(spark, partitioned_copy).collect(), fn(spark, src).collect())
+
+
+def test_filtered_top_products_on_day_partitions(spark, data_dir, partitioned_copy):
+    from tests.conftest import assert_same_rows
+    from tillsight.plans import jobs
+
+    src = f"{data_dir}/sf0.01"
+    for params in ({"user_id": 2}, {"product_id": 3, "date_from": "2024-06-10", "date_to": "2024-06-20"}):
+        assert_same_rows(jobs.top_products_filtered(spark, partitioned_copy, **params).collect(),
+                         jobs.top_products_filtered(spark, src, **params).collect())
+
+
+@pytest.fixture(scope="module")
+def partitioned_copy(spark, data_dir):
+    import shutil
+
+    src = f"{data_dir}/sf0.01"
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/shop"
+    store.publish_tables(spark, src, target, partition_days=True).collect()
+    for feed in ("cart_lines", "product_changes", "user_changes", "sale_voids", "stock_movements"):
+        shutil.copy(f"{src}/{feed}.parquet", f"{target}/{feed}.parquet")
+    return target

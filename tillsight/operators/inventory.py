@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import day_range
 from tillsight.functions.text import name_key
 from tillsight.schema import MONEY_SUM
 from tillsight.sources.tables import ShopTables
@@ -28,13 +27,16 @@ def _consumption(t: ShopTables, as_of: dt.date, products: DataFrame, few: bool)
     if few:
         lines = lines.join(F.broadcast(products.select("product_id")), "product_id", "left_semi")
     sold_all = lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("sold_all"))
-    recent = t.sales_in_days(as_of - dt.timedelta(days=max(WINDOWS)), as_of).select("sale_id", "sale_date")
+    recent = t.lines_in_days(as_of - dt.timedelta(days=max(WINDOWS)), as_of, with_day=True).select(
+        "product_id", "quantity", "day"
+    )
+    if few:
+        recent = recent.join(F.broadcast(products.select("product_id")), "product_id", "left_semi")
     windowed = (
-        lines.join(recent, "sale_id")
-        .groupBy("product_id")
+        recent.groupBy("product_id")
         .agg(
             *[
-                F.sum(F.when(day_range("sale_date", as_of - dt.timedelta(days=n), as_of), F.col("quantity")))
+                F.sum(F.when(F.col("day") >= F.lit(as_of - dt.timedelta(days=n)), F.col("quantity")))
                 .cast("bigint")
                 .alias(f"sold_{n}")
                 for n in WINDOWS

@@ -376,8 +376,7 @@ def _rank_products(per_product: DataFrame, t: ShopTables, value: str, k: int) ->
 
 
 def _window_lines(t: ShopTables, as_of: dt.date, days: int) -> DataFrame:
-    window = t.sales_in_days(as_of - dt.timedelta(days=days), as_of).select("sale_id")
-    return t.sale_items.select("sale_id", "product_id", "quantity", "subtotal").join(window, "sale_id", "left_semi")
+    return t.lines_in_days(as_of - dt.timedelta(days=days), as_of).select("sale_id", "product_id", "quantity", "subtotal")
 
 
 def top_products(t: ShopTables, as_of: dt.date, days: int = 30, k: int = 5) -> DataFrame:
@@ -419,11 +418,12 @@ def top_products_filtered(t: ShopTables, flt: ReportFilter, as_of: dt.date, k: i
         first, last = as_of, as_of - dt.timedelta(days=1)
     else:
         first, last = rng
-    headers = _filtered_headers(t, flt, first, last).select("sale_id")
-    lines = t.sale_items.select("sale_id", "product_id", "quantity")
+    lines = t.lines_in_days(first, last).select("sale_id", "product_id", "quantity")
     if flt.product_id is not None:
         lines = lines.where(F.col("product_id") == F.lit(flt.product_id))
-    units = lines.join(headers, "sale_id", "left_semi").groupBy("product_id").agg(
+    if flt.user_id is not None:
+        lines = lines.join(_filtered_headers(t, flt, first, last).select("sale_id"), "sale_id", "left_semi")
+    units = lines.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("units")
     )
     return _rank_products(units, t, "units", k)
@@ -476,12 +476,8 @@ def product_daily_units(t: ShopTables, as_of: dt.date, days: int = 30) -> DataFr
     (product, day) before the product × day grid is joined.
     """
     first = as_of - dt.timedelta(days=days - 1)
-    headers = t.sales_in_days(first, as_of).select(
-        "sale_id", F.to_date("sale_date").alias("day")
-    )
     per_day = (
-        t.sale_items.select("sale_id", "product_id", "quantity", "subtotal")
-        .join(headers, "sale_id")
+        t.lines_in_days(first, as_of, with_day=True)
         .groupBy("product_id", "day")
         .agg(
             F.sum("quantity").cast("bigint").alias("units"),
@@ -516,12 +512,8 @@ def product_day_sales(t: ShopTables, as_of: dt.date, days: int = 90) -> DataFram
     Days without such a sale are absent. This is the per-product series the
     keyed forecast is fitted on.
     """
-    headers = t.sales_in_days(as_of - dt.timedelta(days=days), as_of).select(
-        "sale_id", F.to_date("sale_date").alias("day")
-    )
     return (
-        t.sale_items.select("sale_id", "product_id")
-        .join(headers, "sale_id")
+        t.lines_in_days(as_of - dt.timedelta(days=days), as_of, with_day=True)
         .groupBy("product_id", "day")
         .agg(F.count_distinct("sale_id").alias("sales_count"))
     )

@@ -74,21 +74,27 @@ def publish_tables(
 
     With ``layout`` the fact tables are range-partitioned and sorted on
     :data:`LAYOUT` before writing (every row kept as read). With
-    ``partition_days`` the sale headers are also written in one folder per
-    calendar day (the ``sale_day`` partition column), which lets day-range
-    reads skip every other day; reads project the column away again.
+    ``partition_days`` the sale headers, and the lines under their sale's
+    day, are also written in one folder per calendar day (the ``sale_day``
+    partition column; lines whose sale is missing land in the null
+    partition), which lets day-range reads skip every other day; reads
+    project the column away again.
     Returns ``table_name, row_count``: the rows written, counted from the
     written files.
     """
     counts = None
     for name in S.SHOP_TABLES:
         df = read_table(spark, source, name)
-        if layout and name in LAYOUT:
-            df = df.repartitionByRange(*LAYOUT[name]).sortWithinPartitions(*LAYOUT[name])
         partition_by = None
         if partition_days and name == "sale_headers":
             df = df.withColumn(SALE_DAY, F.to_date("sale_date"))
             partition_by = [SALE_DAY]
+        if partition_days and name == "sale_items":
+            days = read_table(spark, source, "sale_headers").select("sale_id", F.to_date("sale_date").alias(SALE_DAY))
+            df = df.join(days, "sale_id", "left").select(*S.SALE_ITEMS.fieldNames(), SALE_DAY)
+            partition_by = [SALE_DAY]
+        if layout and name in LAYOUT:
+            df = df.repartitionByRange(*LAYOUT[name]).sortWithinPartitions(*LAYOUT[name])
         write_table(df, target, name, partition_by=partition_by)
         written = spark.read.parquet(table_path(target, name)).agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")

@@ -139,6 +139,27 @@ class ShopTables:
                 cond = cond & (F.col(SALE_DAY) <= F.lit(last))
         return conform(raw.where(cond), S.SALE_HEADERS, "sale_headers")
 
+    def lines_in_days(self, first: dt.date, last: dt.date, with_day: bool = False) -> DataFrame:
+        """Sale lines whose sale is dated from ``first`` to ``last``; ``with_day`` adds ``day``.
+
+        When the stored lines carry the :data:`SALE_DAY` partition column
+        (their sale's day, set when the tables were published) the range
+        prunes line partitions directly and no join is needed. Otherwise the
+        lines are joined to the headers of the range.
+        """
+        raw = self.raw("sale_items")
+        if SALE_DAY in raw.columns:
+            kept = raw.where((F.col(SALE_DAY) >= F.lit(first)) & (F.col(SALE_DAY) <= F.lit(last)))
+            if not with_day:
+                return conform(kept, S.SALE_ITEMS, "sale_items")
+            dated = T.StructType(S.SALE_ITEMS.fields + [T.StructField("day", T.DateType())])
+            return conform(kept.withColumn("day", F.col(SALE_DAY)), dated, "sale_items")
+        headers = self.sales_in_days(first, last)
+        if with_day:
+            days = headers.select("sale_id", F.to_date("sale_date").alias("day"))
+            return self.sale_items.join(days, "sale_id").select(*S.SALE_ITEMS.fieldNames(), "day")
+        return self.sale_items.join(headers.select("sale_id"), "sale_id", "left_semi")
+
     @property
     def staff(self) -> DataFrame:
         return self.table("staff")

@@ -47,7 +47,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     """Read table ``name`` under ``root`` as a stream with its declared schema.
 
     A table stored as a folder is streamed file by file in arrival order; a
-    table stored as a single file is picked out of ``root`` by name.
+    table stored as a single file is picked out of ``root`` by name. Partition
+    columns of a published layout are projected away.
     """
     reader = spark.readStream.schema(S.ALL_TABLES[name])
     if max_files_per_trigger:
@@ -55,9 +56,10 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     path = table_path(root, name)
     files = spark.read.schema(S.ALL_TABLES[name]).parquet(path).inputFiles()
     single = len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet")
+    columns = S.ALL_TABLES[name].fieldNames()
     if single:
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root).select(*columns)
+    return reader.parquet(path).select(*columns)
 
 
 class SnapshotSink:

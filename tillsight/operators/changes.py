@@ -222,10 +222,16 @@ def _clean_product_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def add_products(t: ShopTables, changes: DataFrame) -> ChangeResult:
-    """Append cleaned ``add`` rows with ids continuing after the largest id, in seq order."""
+def add_products(
+    t: ShopTables, changes: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> ChangeResult:
+    """Append cleaned ``add`` rows with ids continuing after the largest id, in seq order.
+
+    ``materialize`` is applied to the numbered rows, which both outputs reuse.
+    """
+    keep = materialize or (lambda df: df)
     adds = _clean_product_fields(changes.where(F.col("op") == "add").withColumn("product_id", F.lit(None).cast("bigint")))
-    adds = assign_dense_ids(adds.drop("product_id"), ["seq"], next_id_base(t.inventory, "product_id"), "product_id")
+    adds = keep(assign_dense_ids(adds.drop("product_id"), ["seq"], next_id_base(t.inventory, "product_id"), "product_id"))
     result = adds.select("seq", "product_id", "name", "description", "price", "quantity")
     inventory = t.inventory.unionByName(result.select(*INVENTORY_COLUMNS))
     return ChangeResult(result, {"inventory": inventory})
@@ -285,7 +291,9 @@ def delete_products(t: ShopTables, changes: DataFrame) -> ChangeResult:
     return ChangeResult(result, {"inventory": inventory})
 
 
-def apply_catalogue_changes(t: ShopTables, changes: DataFrame) -> ChangeResult:
+def apply_catalogue_changes(
+    t: ShopTables, changes: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> ChangeResult:
     """Apply additions, edits and deletions of one batch in seq order.
 
     Additions get new ids, so later rows of the batch cannot name them. A
@@ -293,9 +301,12 @@ def apply_catalogue_changes(t: ShopTables, changes: DataFrame) -> ChangeResult:
     :func:`delete_products`); otherwise the first delete of an existing
     product removes it. An edit before that delete is superseded, an edit
     after it (or of an id never in the catalogue) finds no product
-    (``unknown``). One status row per change row.
+    (``unknown``). One status row per change row. ``materialize`` is applied
+    to the numbered additions and the per-row statuses, which the outputs
+    reuse.
     """
-    added = add_products(t, changes)
+    keep = materialize or (lambda df: df)
+    added = add_products(t, changes, materialize)
     named = changes.where(F.col("op").isin("update", "delete"))
     referenced = (
         t.sale_items.select("product_id")
@@ -322,7 +333,8 @@ def apply_catalogue_changes(t: ShopTables, changes: DataFrame) -> ChangeResult:
         .when(alive, F.lit("updated"))
         .otherwise(F.lit("unknown"))
     )
-    named_status = flagged.select("seq", "op", "product_id", status.alias("status"))
+    named_status = keep(flagged.select("seq", "op", "product_id", status.alias("status")))
+    first_delete = named_status.where(F.col("status") == "deleted").select("product_id")
     result = added.result.select("seq", F.lit("add").alias("op"), "product_id", F.lit("added").alias("status")).unionByName(
         named_status
     )
@@ -342,7 +354,9 @@ def _blank(c) -> object:
     return c.isNull() | (c == "") | (c == "0")
 
 
-def add_users(t: ShopTables, changes: DataFrame) -> ChangeResult:
+def add_users(
+    t: ShopTables, changes: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> ChangeResult:
     """Append accounts; refuse blank fields and usernames already taken (ignoring case).
 
     Within the batch the earliest acceptable row for a username wins. The
@@ -369,12 +383,13 @@ def add_users(t: ShopTables, changes: DataFrame) -> ChangeResult:
         .otherwise(F.lit("added"))
     )
     adds = adds.withColumn("status", status)
-    accepted = assign_dense_ids(
+    keep = materialize or (lambda df: df)
+    accepted = keep(assign_dense_ids(
         adds.where(F.col("status") == "added").select("seq", "username", "name", "role"),
         ["seq"],
         next_id_base(t.staff, "user_id"),
         "user_id",
-    )
+    ))
     result = adds.join(accepted.select("seq", "user_id"), "seq", "left").select(
         "seq", "status", "user_id", "username", "name", "role"
     )

@@ -382,7 +382,8 @@ def void_sales(spark, root):
 
 
 def add_products(spark, root):
-    return _write_change(spark, "add_products", ch.add_products(_t(spark, root), read_table(spark, root, "product_changes")))
+    result = ch.add_products(_t(spark, root), read_table(spark, root, "product_changes"), materialize=_cut)
+    return _write_change(spark, "add_products", result)
 
 
 def update_products(spark, root):
@@ -400,12 +401,13 @@ def delete_products(spark, root):
 def apply_catalogue_changes(spark, root):
     return _write_change(
         spark, "apply_catalogue_changes",
-        ch.apply_catalogue_changes(_t(spark, root), read_table(spark, root, "product_changes")),
+        ch.apply_catalogue_changes(_t(spark, root), read_table(spark, root, "product_changes"), materialize=_cut),
     )
 
 
 def add_users(spark, root):
-    return _write_change(spark, "add_users", ch.add_users(_t(spark, root), read_table(spark, root, "user_changes")))
+    result = ch.add_users(_t(spark, root), read_table(spark, root, "user_changes"), materialize=_cut)
+    return _write_change(spark, "add_users", result)
 
 
 def update_users(spark, root):

@@ -16,6 +16,7 @@ from tillsight.sources.tables import ShopTables
 
 AS_OF = dt.date(2024, 4, 28)
 
+# All names, products and sales below are made up for the tests.
 STAFF = [
     (1, "admin", "Store Admin", "Admin"),
     (2, "ana", "Ana Cruz", "Cashier"),

@@ -271,6 +271,7 @@ def test_json_records_keep_nulls(spark, t):
 
 
 def test_add_users_and_updates(spark, t):
+    # Made-up staff edits, padded and mis-typed the way a form sends them.
     uc = spark.createDataFrame([
         (1, "add", None, " Kim ", "Kim Lee", "admin", ts_()),
         (2, "add", None, "kim", "Kim Two", "Admin", ts_()),
@@ -290,6 +291,7 @@ def test_add_users_and_updates(spark, t):
 
 
 def test_catalogue_changes(spark, t):
+    # Made-up catalogue edits with padded text and loosely typed numbers.
     pc = spark.createDataFrame([
         (1, "add", None, "  New\tBar ", None, "1,234.50", "3abc", ts_()),
         (2, "update", 2, "Gummy Worms", "sour", "2.005", " 40", ts_()),

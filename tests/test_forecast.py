@@ -114,3 +114,13 @@ def test_seeded_noise_is_stable_and_bounded(spark, s):
     base = [r.forecast for r in fc.sales_forecast(s, AS_OF).orderBy("h").collect()]
     for noisy, clean in zip(first, base):
         assert abs(noisy - clean) <= max(1, round(clean * plain.cv / 20) + 1)
+
+
+def test_seeded_recursive_forecast(spark, s):
+    plain = [r.forecast for r in fc.recursive_forecast(s, AS_OF).orderBy("h").collect()]
+    noisy = [r.forecast for r in fc.recursive_forecast(s, AS_OF, seed=3).orderBy("h").collect()]
+    again = [r.forecast for r in fc.recursive_forecast(s.repartition(4), AS_OF, seed=3).orderBy("h").collect()]
+    assert noisy == again and noisy != plain and len(noisy) == 30 and min(noisy) >= 0
+    short = series(spark, [4, 6, 5])
+    values = [r.forecast for r in fc.recursive_forecast(short, AS_OF, seed=3).collect()]
+    assert all(round(5 * 0.7) <= v <= round(5 * 1.3) for v in values) and len(set(values)) > 1

@@ -244,12 +244,17 @@ def positional_seasonality(series: DataFrame, by: tuple[str, ...] = (), periods:
     )
 
 
-def recursive_forecast(series: DataFrame, as_of: dt.date, horizon: int = 30, by: tuple[str, ...] = ()) -> DataFrame:
-    """Forecast that feeds each step's value into the next (noise off).
-
-    ``L(0)`` is the last value; ``L(h) = max(0, (L(h-1) + slope h) P7[(w+h-1)
-    mod 7] P30[(j+h-1) mod 30])`` carried unrounded, reported rounded. A
-    series shorter than 7 forecasts ``round(mean)``; an empty one gives no rows.
+def recursive_forecast(
+    series: DataFrame, as_of: dt.date, horizon: int = 30, by: tuple[str, ...] = (), seed: int | None = None
+) -> DataFrame:
+    """Forecast that feeds each step's value into the next.
+
+    ``L(0)`` is the last value; ``p = (L(h-1) + slope h) P7[(w+h-1) mod 7]
+    P30[(j+h-1) mod 30]`` and ``L(h) = max(0, p)``, carried unrounded and
+    reported rounded. A series shorter than 7 forecasts ``round(mean)``; an
+    empty one gives no rows. With a seed, ``L(h) = max(0, p + p cv u / 1000)``
+    for a seeded ``u`` in -100..100, and a short series forecasts
+    ``max(0, round(mean (0.7 + v / 100)))`` for a seeded ``v`` in 0..60.
     """
     stats = series_stats(series, by).where(F.col("n") > 0)
     pos = positional_seasonality(series, by)
@@ -259,17 +264,24 @@ def recursive_forecast(series: DataFrame, as_of: dt.date, horizon: int = 30, by:
     w, j = weekday_sunday0(as_of), as_of.day
     slope = F.col("slope")
 
+    keys = [F.col(c) for c in by]
+
     def step(acc: Column, h: Column) -> Column:
         s7 = F.coalesce(F.try_element_at(F.col("p7"), F.pmod(F.lit(w) + h - 1, F.lit(7))), F.lit(1.0))
         s30 = F.coalesce(F.try_element_at(F.col("p30"), F.pmod(F.lit(j) + h - 1, F.lit(30))), F.lit(1.0))
-        nxt = F.greatest(F.lit(0.0), (F.element_at(acc, -1) + slope * h) * s7 * s30)
-        return F.concat(acc, F.array(nxt))
+        p = (F.element_at(acc, -1) + slope * h) * s7 * s30
+        if seed is not None:
+            p = p + p * F.col("cv") * seeded_uniform(seed, -100, 100, *keys, h) / F.lit(1000.0)
+        return F.concat(acc, F.array(F.greatest(F.lit(0.0), p)))
 
     path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.array(F.col("last_y")), step)
     levels = fitted.withColumn("_path", F.slice(path, 2, horizon))
     out = levels.select(*by, "n", "mean", F.posexplode("_path").alias("_i", "_level"))
     h = (F.col("_i") + 1).cast("int")
-    value = F.when(F.col("n") < 7, half_up(F.col("mean"))).otherwise(half_up(F.col("_level")))
+    short = F.col("mean")
+    if seed is not None:
+        short = F.col("mean") * (F.lit(0.7) + seeded_uniform(seed, 0, 60, *keys, h) / F.lit(100.0))
+    value = F.when(F.col("n") < 7, F.greatest(half_up(short), F.lit(0.0))).otherwise(half_up(F.col("_level")))
     return out.select(*by, F.date_add(F.lit(as_of), h).alias("day"), h.alias("h"), value.alias("forecast"))
 
 

@@ -70,6 +70,8 @@ CASES = {
     "validate_cart_lines": (jobs.validate_cart_lines, changes.VALIDATE_CART_LINES_SQL),
     "price_carts": (jobs.price_carts, changes.PRICE_CARTS_SQL),
     "check_constraints": (jobs.check_constraints, changes.CHECK_CONSTRAINTS_SQL),
+    "sales_forecast": (jobs.sales_forecast, forecast.SALES_FORECAST_SQL),
+    "sales_forecast_timeline": (jobs.sales_forecast_timeline, charts.SALES_FORECAST_TIMELINE_SQL),
 }
 
 ORDERED = {"recent_sales", "low_stock_products", "daily_sales", "top_products", "revenue_distribution",
@@ -78,7 +80,7 @@ ORDERED = {"recent_sales", "low_stock_products", "daily_sales", "top_products",
            "search_sales", "search_sellable_products", "search_products", "search_users", "browse_sales",
            "sales_in_period", "sales_by_value", "browse_products", "browse_users", "sellable_products",
            "filter_stock_level", "daily_sales_filtered", "top_products_filtered", "top_stock", "low_stock_chart",
-           "revenue_distribution_chart"}
+           "revenue_distribution_chart", "sales_forecast", "sales_forecast_timeline"}
 
 
 @pytest.fixture(scope="module")

@@ -179,3 +179,21 @@ def summary_payload(t: ShopTables, flt: ReportFilter, as_of: dt.date) -> DataFra
         .crossJoin(top.select(F.struct("labels", "units").alias("top_products")))
         .crossJoin(stock.select(F.struct("labels", "stock").alias("inventory")))
     )
+
+
+# The forecast chart for 2024-06-30: zero-filled counts for 2024-05-31 to
+# 2024-06-29, then the seasonal forecast for 2024-07-01 to 2024-07-30.
+SALES_FORECAST_TIMELINE_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-05-31', DATE '2024-06-30', INTERVAL 1 DAY) t(d)
+), agg AS (
+  SELECT CAST(sale_date AS DATE) AS day, count(*) AS n FROM sale_headers
+  WHERE sale_date >= TIMESTAMP '2024-05-31' AND sale_date < TIMESTAMP '2024-06-30' GROUP BY 1
+), f AS (""" + fc.SALES_FORECAST_SQL.replace("ORDER BY steps.h", "") + """)
+SELECT days.day, strftime(days.day, '%b %-d') AS label, CAST(coalesce(agg.n, 0) AS BIGINT) AS historical,
+       CAST(NULL AS BIGINT) AS forecast
+FROM days LEFT JOIN agg USING (day)
+UNION ALL
+SELECT day, strftime(day, '%b %-d'), CAST(NULL AS BIGINT), forecast FROM f
+ORDER BY 1
+"""

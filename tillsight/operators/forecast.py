@@ -337,3 +337,21 @@ SELECT CAST(p AS INTEGER) AS period, CAST(x % p AS INTEGER) AS slot,
        CAST(CASE WHEN st.m > 0 THEN avg(y) / st.m ELSE 1.0 END AS DOUBLE) AS seasonal_index
 FROM ix, st, (VALUES (7), (30)) v(p) WHERE ix.n >= 7 GROUP BY 1, 2, st.m ORDER BY 1, 2
 """
+
+# Seasonal forecast for 2024-06-30 (a Sunday, weekday 0, day of month 30),
+# reference alignment, noise off.
+SALES_FORECAST_SQL = _SERIES_SQL + """
+, wk AS (SELECT CAST(dayofweek(day) + 1 AS INTEGER) AS k, avg(y) AS v FROM ix GROUP BY 1),
+mo AS (SELECT CAST(dayofmonth(day) AS INTEGER) AS k, avg(y) AS v FROM ix GROUP BY 1),
+gr AS (SELECT CASE WHEN n >= 14 AND f7 > 0 THEN (l7 - f7) / f7 ELSE 0 END AS g FROM st),
+steps AS (SELECT CAST(h AS INTEGER) AS h FROM range(1, 31) t(h))
+SELECT DATE '2024-06-30' + steps.h AS day, steps.h,
+  CAST(CASE WHEN st.n = 0 THEN 1 ELSE round(greatest(
+    (CASE WHEN abs(gr.g) > 0.05 THEN st.m * (1 + gr.g * steps.h / 30) ELSE st.m END + st.slope * steps.h)
+    * coalesce(CASE WHEN st.m > 0 THEN wk.v / st.m ELSE 1.0 END, 1.0)
+    * coalesce(CASE WHEN st.m > 0 THEN mo.v / st.m ELSE 1.0 END, 1.0), 0)) END AS BIGINT) AS forecast
+FROM steps CROSS JOIN st CROSS JOIN gr
+LEFT JOIN wk ON wk.k = (steps.h - 1) % 7 + 1
+LEFT JOIN mo ON mo.k = (30 + steps.h - 1) % 31 + 1
+ORDER BY steps.h
+"""

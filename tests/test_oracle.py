@@ -71,6 +71,9 @@ CASES = {
     "price_carts": (jobs.price_carts, changes.PRICE_CARTS_SQL),
     "check_constraints": (jobs.check_constraints, changes.CHECK_CONSTRAINTS_SQL),
     "sales_forecast": (jobs.sales_forecast, forecast.SALES_FORECAST_SQL),
+    "recursive_forecast": (jobs.recursive_forecast, forecast.RECURSIVE_FORECAST_SQL),
+    "sales_patterns": (jobs.sales_patterns, forecast.SALES_PATTERNS_SQL),
+    "cashier_sales_patterns": (jobs.cashier_sales_patterns, forecast.CASHIER_SALES_PATTERNS_SQL),
     "sales_forecast_timeline": (jobs.sales_forecast_timeline, charts.SALES_FORECAST_TIMELINE_SQL),
 }
 

@@ -355,3 +355,61 @@ LEFT JOIN wk ON wk.k = (steps.h - 1) % 7 + 1
 LEFT JOIN mo ON mo.k = (30 + steps.h - 1) % 31 + 1
 ORDER BY steps.h
 """
+
+# Recursive forecast for 2024-06-30 (weekday 0, day of month 30), noise off.
+RECURSIVE_FORECAST_SQL = _SERIES_SQL.replace("WITH s AS", "WITH RECURSIVE s AS", 1) + """
+, p7 AS (SELECT CAST(x % 7 AS INTEGER) AS k, avg(y) / (SELECT m FROM st) AS v FROM ix GROUP BY 1),
+p30 AS (SELECT CAST(x % 30 AS INTEGER) AS k, avg(y) / (SELECT m FROM st) AS v FROM ix GROUP BY 1),
+last AS (SELECT y AS last_y FROM ix WHERE x = n - 1),
+rec(h, level) AS (
+  SELECT 0, CAST(last_y AS DOUBLE) FROM last
+  UNION ALL
+  SELECT rec.h + 1,
+         greatest(0.0, (rec.level + (SELECT slope FROM st) * (rec.h + 1))
+                       * coalesce((SELECT v FROM p7 WHERE p7.k = rec.h % 7), 1.0)
+                       * coalesce((SELECT v FROM p30 WHERE p30.k = (30 + rec.h) % 30), 1.0))
+  FROM rec WHERE rec.h < 30
+)
+SELECT DATE '2024-06-30' + CAST(h AS INTEGER) AS day, CAST(h AS INTEGER) AS h,
+       CAST(CASE WHEN (SELECT n FROM st) < 7 THEN round((SELECT m FROM st)) ELSE round(level) END AS DOUBLE) AS forecast
+FROM rec WHERE h >= 1 ORDER BY h
+"""
+
+_KEYED_SERIES_SQL = """
+WITH s AS (
+  SELECT user_id, CAST(sale_date AS DATE) AS day, CAST(count(*) AS DOUBLE) AS y FROM sale_headers
+  WHERE sale_date >= TIMESTAMP '2024-04-01' AND sale_date < TIMESTAMP '2024-07-01' GROUP BY 1, 2
+), ix AS (
+  SELECT user_id, day, y, row_number() OVER (PARTITION BY user_id ORDER BY day) - 1 AS x,
+         count(*) OVER (PARTITION BY user_id) AS n FROM s
+), st AS (
+  SELECT user_id, count(*) AS n, avg(y) AS m,
+         CASE WHEN count(*) >= 2 THEN coalesce(regr_slope(y, x), 0) ELSE 0 END AS slope,
+         CASE WHEN count(*) >= 2 AND avg(y) > 0 THEN stddev_pop(y) / avg(y) ELSE 0.1 END AS cv,
+         avg(y) FILTER (WHERE x < 7) AS f7, avg(y) FILTER (WHERE x >= n - 7) AS l7
+  FROM ix GROUP BY user_id
+), wk AS (
+  SELECT ix.user_id, map_from_entries(list(struct_pack(k := k, v := v) ORDER BY k)) AS weekly FROM (
+    SELECT user_id, CAST(dayofweek(day) + 1 AS INTEGER) AS k, avg(y) AS a FROM ix GROUP BY 1, 2
+  ) ix JOIN st USING (user_id), LATERAL (SELECT CASE WHEN st.m > 0 THEN ix.a / st.m ELSE 1.0 END AS v)
+  GROUP BY ix.user_id
+), mo AS (
+  SELECT ix.user_id, map_from_entries(list(struct_pack(k := k, v := v) ORDER BY k)) AS monthly FROM (
+    SELECT user_id, CAST(dayofmonth(day) AS INTEGER) AS k, avg(y) AS a FROM ix GROUP BY 1, 2
+  ) ix JOIN st USING (user_id), LATERAL (SELECT CASE WHEN st.m > 0 THEN ix.a / st.m ELSE 1.0 END AS v)
+  GROUP BY ix.user_id
+)
+"""
+
+CASHIER_SALES_PATTERNS_SQL = _KEYED_SERIES_SQL + """
+SELECT st.user_id, CAST(m AS DOUBLE) AS average_daily_sales, CAST(slope AS DOUBLE) AS trend,
+       CAST(cv AS DOUBLE) AS volatility,
+       CAST(CASE WHEN n >= 14 AND f7 > 0 THEN (l7 - f7) / f7 ELSE 0 END AS DOUBLE) AS growth_rate,
+       weekly AS weekly_pattern, monthly AS monthly_pattern
+FROM st JOIN wk USING (user_id) JOIN mo USING (user_id)
+"""
+
+SALES_PATTERNS_SQL = (
+    CASHIER_SALES_PATTERNS_SQL.replace("SELECT user_id, CAST(sale_date AS DATE) AS day", "SELECT 0 AS user_id, CAST(sale_date AS DATE) AS day")
+    .replace("SELECT st.user_id, CAST(m AS DOUBLE)", "SELECT CAST(m AS DOUBLE)")
+)

@@ -10,6 +10,7 @@ import pytest
 from tests.conftest import assert_same_rows
 from tillsight.operators import changes, charts, forecast, inventory, sales, search
 from tillsight.plans import jobs
+from tillsight.streaming import live
 
 TABLES = ["staff", "inventory", "sale_headers", "sale_items", "sale_voids", "stock_movements",
           "cart_lines", "product_changes", "user_changes"]
@@ -71,6 +72,12 @@ CASES = {
     "price_carts": (jobs.price_carts, changes.PRICE_CARTS_SQL),
     "check_constraints": (jobs.check_constraints, changes.CHECK_CONSTRAINTS_SQL),
     "sales_forecast": (jobs.sales_forecast, forecast.SALES_FORECAST_SQL),
+    "live_daily_sales": (jobs.live_daily_sales, live.LIVE_DAILY_SALES_SQL),
+    "live_dashboard_kpis": (jobs.live_dashboard_kpis, sales.DASHBOARD_KPIS_SQL),
+    "live_sales_forecast": (jobs.live_sales_forecast, charts.SALES_FORECAST_TIMELINE_SQL),
+    "live_stock_alerts": (jobs.live_stock_alerts, live.LIVE_STOCK_ALERTS_SQL),
+    "live_product_rankings": (jobs.live_product_rankings, live.LIVE_PRODUCT_RANKINGS_SQL),
+    "ingest_stock_movements": (jobs.ingest_stock_movements, live.INGEST_STOCK_MOVEMENTS_SQL),
     "recursive_forecast": (jobs.recursive_forecast, forecast.RECURSIVE_FORECAST_SQL),
     "sales_patterns": (jobs.sales_patterns, forecast.SALES_PATTERNS_SQL),
     "cashier_sales_patterns": (jobs.cashier_sales_patterns, forecast.CASHIER_SALES_PATTERNS_SQL),

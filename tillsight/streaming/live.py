@@ -357,3 +357,50 @@ def run_sales_forecast(spark, root, folder, as_of, max_files_per_trigger=None):
     query, sink = start_sales_forecast(stream, folder, as_of, DRAIN)
     empty = day_count_state(spark.createDataFrame([], S.SALE_HEADERS))
     return _drain(spark, query, sink, empty)
+
+
+# Reference SQL for the drained views over the whole tables (business date
+# 2024-06-30; movement times are UTC instants).
+
+LIVE_DAILY_SALES_SQL = """
+SELECT CAST(sale_date AS DATE) AS day, CAST(count(*) AS BIGINT) AS sales_count,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM sale_headers GROUP BY 1 ORDER BY 1
+"""
+
+INGEST_STOCK_MOVEMENTS_SQL = """
+SELECT DISTINCT movement_id, kind, sale_id, product_id, quantity, subtotal,
+       timezone('UTC', event_time) AS event_time, timezone('UTC', arrived_at) AS arrived_at
+FROM stock_movements
+WHERE (kind = 'sale' AND quantity > 0 AND subtotal >= 0) OR (kind = 'void' AND quantity < 0 AND subtotal <= 0)
+"""
+
+LIVE_STOCK_ALERTS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM stock_movements),
+per AS (
+  SELECT product_id, sum(quantity) AS net,
+         sum(CASE WHEN event_time >= TIMESTAMPTZ '2024-06-23 00:00:00+00'
+                   AND event_time < TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN quantity ELSE 0 END) AS s7
+  FROM m GROUP BY 1
+)
+SELECT p.product_id, p.name, p.quantity AS opening_quantity, CAST(net AS BIGINT) AS net_units,
+       CAST(p.quantity - net AS BIGINT) AS stock, p.quantity - net < 10 AS is_low, CAST(s7 AS BIGINT) AS sold_7
+FROM inventory p JOIN per USING (product_id)
+"""
+
+LIVE_PRODUCT_RANKINGS_SQL = """
+WITH m AS (
+  SELECT DISTINCT * FROM stock_movements
+  WHERE event_time >= TIMESTAMPTZ '2024-05-31 00:00:00+00' AND event_time < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+), per AS (
+  SELECT m.product_id, p.name, sum(m.quantity) AS units, sum(m.subtotal) AS revenue
+  FROM m JOIN inventory p USING (product_id) GROUP BY 1, 2
+), ranked AS (
+  SELECT 'units' AS metric, product_id, name, CAST(units AS DECIMAL(20,2)) AS value,
+         row_number() OVER (ORDER BY units DESC, product_id) AS position FROM per
+  UNION ALL
+  SELECT 'revenue', product_id, name, CAST(revenue AS DECIMAL(20,2)),
+         row_number() OVER (ORDER BY revenue DESC, product_id) FROM per
+)
+SELECT metric, CAST(position AS INTEGER) AS position, product_id, name, value FROM ranked WHERE position <= 5
+"""

@@ -79,6 +79,7 @@ CASES = {
     "live_product_rankings": (jobs.live_product_rankings, live.LIVE_PRODUCT_RANKINGS_SQL),
     "ingest_stock_movements": (jobs.ingest_stock_movements, live.INGEST_STOCK_MOVEMENTS_SQL),
     "recursive_forecast": (jobs.recursive_forecast, forecast.RECURSIVE_FORECAST_SQL),
+    "product_sales_forecast": (jobs.product_sales_forecast, forecast.PRODUCT_SALES_FORECAST_SQL),
     "sales_patterns": (jobs.sales_patterns, forecast.SALES_PATTERNS_SQL),
     "cashier_sales_patterns": (jobs.cashier_sales_patterns, forecast.CASHIER_SALES_PATTERNS_SQL),
     "sales_forecast_timeline": (jobs.sales_forecast_timeline, charts.SALES_FORECAST_TIMELINE_SQL),

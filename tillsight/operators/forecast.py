@@ -413,3 +413,35 @@ SALES_PATTERNS_SQL = (
     CASHIER_SALES_PATTERNS_SQL.replace("SELECT user_id, CAST(sale_date AS DATE) AS day", "SELECT 0 AS user_id, CAST(sale_date AS DATE) AS day")
     .replace("SELECT st.user_id, CAST(m AS DOUBLE)", "SELECT CAST(m AS DOUBLE)")
 )
+
+# Per-product seasonal forecast for 2024-06-30: each product's series is the
+# number of distinct sales holding it per day with such sales, 2024-04-01 to
+# 2024-06-30; a product without any gets 1 at every step.
+PRODUCT_SALES_FORECAST_SQL = """
+WITH s AS (
+  SELECT i.product_id, CAST(h.sale_date AS DATE) AS day, CAST(count(DISTINCT i.sale_id) AS DOUBLE) AS y
+  FROM sale_items i JOIN sale_headers h ON h.sale_id = i.sale_id
+  WHERE h.sale_date >= TIMESTAMP '2024-04-01' AND h.sale_date < TIMESTAMP '2024-07-01' GROUP BY 1, 2
+), ix AS (
+  SELECT product_id, day, y, row_number() OVER (PARTITION BY product_id ORDER BY day) - 1 AS x,
+         count(*) OVER (PARTITION BY product_id) AS n FROM s
+), st AS (
+  SELECT product_id, count(*) AS n, avg(y) AS m,
+         CASE WHEN count(*) >= 2 THEN coalesce(regr_slope(y, x), 0) ELSE 0 END AS slope,
+         CASE WHEN count(*) >= 14 AND avg(y) FILTER (WHERE x < 7) > 0
+              THEN (avg(y) FILTER (WHERE x >= n - 7) - avg(y) FILTER (WHERE x < 7)) / avg(y) FILTER (WHERE x < 7)
+              ELSE 0 END AS g
+  FROM ix GROUP BY product_id
+), wk AS (SELECT product_id, CAST(dayofweek(day) + 1 AS INTEGER) AS k, avg(y) AS a FROM ix GROUP BY 1, 2),
+mo AS (SELECT product_id, CAST(dayofmonth(day) AS INTEGER) AS k, avg(y) AS a FROM ix GROUP BY 1, 2),
+steps AS (SELECT CAST(h AS INTEGER) AS h FROM range(1, 31) t(h))
+SELECT p.product_id, DATE '2024-06-30' + steps.h AS day, steps.h,
+  CAST(CASE WHEN st.n IS NULL THEN 1 ELSE round(round(greatest(
+    (CASE WHEN abs(st.g) > 0.05 THEN st.m * (1 + st.g * steps.h / 30) ELSE st.m END + st.slope * steps.h)
+    * coalesce(CASE WHEN st.m > 0 THEN wk.a / st.m ELSE 1.0 END, 1.0)
+    * coalesce(CASE WHEN st.m > 0 THEN mo.a / st.m ELSE 1.0 END, 1.0), 0), 9)) END AS BIGINT) AS forecast
+FROM inventory p CROSS JOIN steps
+LEFT JOIN st ON st.product_id = p.product_id
+LEFT JOIN wk ON wk.product_id = p.product_id AND wk.k = (steps.h - 1) % 7 + 1
+LEFT JOIN mo ON mo.product_id = p.product_id AND mo.k = (30 + steps.h - 1) % 31 + 1
+"""

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tests.conftest import assert_same_rows
-from tillsight.operators import changes, charts, forecast, inventory, sales, search
+from tillsight.operators import changes, charts, forecast, inventory, reports, sales, search
 from tillsight.plans import jobs
 from tillsight.streaming import live
 
@@ -79,6 +79,8 @@ CASES = {
     "live_product_rankings": (jobs.live_product_rankings, live.LIVE_PRODUCT_RANKINGS_SQL),
     "ingest_stock_movements": (jobs.ingest_stock_movements, live.INGEST_STOCK_MOVEMENTS_SQL),
     "recursive_forecast": (jobs.recursive_forecast, forecast.RECURSIVE_FORECAST_SQL),
+    "sales_report_display": (jobs.sales_report_display, reports.SALES_REPORT_DISPLAY_SQL),
+    "inventory_report_display": (jobs.inventory_report_display, reports.INVENTORY_REPORT_DISPLAY_SQL),
     "product_sales_forecast": (jobs.product_sales_forecast, forecast.PRODUCT_SALES_FORECAST_SQL),
     "sales_patterns": (jobs.sales_patterns, forecast.SALES_PATTERNS_SQL),
     "cashier_sales_patterns": (jobs.cashier_sales_patterns, forecast.CASHIER_SALES_PATTERNS_SQL),
@@ -91,7 +93,8 @@ ORDERED = {"recent_sales", "low_stock_products", "daily_sales", "top_products",
            "search_sales", "search_sellable_products", "search_products", "search_users", "browse_sales",
            "sales_in_period", "sales_by_value", "browse_products", "browse_users", "sellable_products",
            "filter_stock_level", "daily_sales_filtered", "top_products_filtered", "top_stock", "low_stock_chart",
-           "revenue_distribution_chart", "sales_forecast", "sales_forecast_timeline"}
+           "revenue_distribution_chart", "sales_forecast", "sales_forecast_timeline",
+           "sales_report_display", "inventory_report_display"}
 
 
 @pytest.fixture(scope="module")

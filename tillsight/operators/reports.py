@@ -86,3 +86,37 @@ def inventory_report_display(t: ShopTables) -> DataFrame:
         )
         .orderBy(F.lower("name").asc_nulls_first(), "product_id")
     )
+
+
+# Reference SQL for the unfiltered printable reports.
+
+SALES_REPORT_DISPLAY_SQL = """
+WITH r AS (
+  SELECT h.sale_id, i.sale_item_id, h.sale_date, s.name AS cashier, p.name AS product,
+         i.quantity, i.subtotal, h.total_amount
+  FROM sale_items i JOIN sale_headers h ON h.sale_id = i.sale_id
+  JOIN staff s ON s.user_id = h.user_id JOIN inventory p ON p.product_id = i.product_id
+), tot AS (
+  SELECT CAST(count(DISTINCT sale_id) AS BIGINT) AS total_sales, coalesce(sum(subtotal), 0) AS rev,
+         CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_units FROM r
+)
+SELECT sale_id, sale_item_id, strftime(sale_date, '%b %-d, %Y %-I:%M %p') AS date_text, cashier, product, quantity,
+       '$' || format('{:,.2f}', CAST(subtotal AS DOUBLE)) AS subtotal_text,
+       '$' || format('{:,.2f}', CAST(total_amount AS DOUBLE)) AS total_text,
+       total_sales, '$' || format('{:,.2f}', CAST(rev AS DOUBLE)) AS total_revenue_text, total_units, '' AS caption
+FROM r CROSS JOIN tot
+ORDER BY sale_date DESC, sale_id, sale_item_id
+"""
+
+INVENTORY_REPORT_DISPLAY_SQL = """
+WITH tot AS (
+  SELECT CAST(count(*) AS BIGINT) AS total_products, coalesce(sum(price * quantity), 0) AS val,
+         CAST(count(*) FILTER (WHERE quantity < 10) AS BIGINT) AS low_stock FROM inventory
+)
+SELECT product_id, name, description, '$' || format('{:,.2f}', CAST(price AS DOUBLE)) AS price_text, quantity,
+       '$' || format('{:,.2f}', CAST(price * quantity AS DOUBLE)) AS value_text,
+       CASE WHEN quantity = 0 THEN 'out-of-stock' WHEN quantity < 10 THEN 'low-stock' ELSE '' END AS stock_flag,
+       total_products, '$' || format('{:,.2f}', CAST(val AS DOUBLE)) AS total_value_text, low_stock
+FROM inventory CROSS JOIN tot
+ORDER BY lower(name) NULLS FIRST, product_id
+"""

@@ -8,7 +8,6 @@ overwritten.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -32,19 +31,24 @@ SEED_PRODUCTS = [
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster the setting is required. A local session without one gets a
-    fresh folder of its own, since there every task shares the machine.
+    A session without one uses a folder in its warehouse, which every executor
+    can reach as well.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
-        folder = sc.getCheckpointDir()
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, where it outlives its executors."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/tillsight/{job}/{uuid.uuid4().hex}"

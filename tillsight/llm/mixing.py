@@ -62,7 +62,7 @@ def mix(
     share: float = 1.5,
     most_epochs: float = 2.0,
     seed: int = 0,
-    rows_per_range: int = 20_000,
+    rows_per_range: int = 5_000,
 ) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 

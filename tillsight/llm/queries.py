@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.llm import mixing, quality_rules, url_filter
+from tillsight.llm import decontamination, license_scan, mixing, quality_rules, url_filter
 
 #: Source weights of the standard mix, in turn over the sources in code-point order.
 MIX_WEIGHTS = [3, 1, 2]
@@ -36,3 +36,13 @@ def judge_urls(spark: SparkSession, root: str) -> DataFrame:
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Keep or reject every document by base rules and rules learned from the labels."""
     return quality_rules.judge_quality(_table(spark, root, "documents"), _table(spark, root, "labels")).drop("rule")
+
+
+def find_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they hold."""
+    return decontamination.find_benchmark_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return license_scan.scan_licenses(_table(spark, root, "documents"))

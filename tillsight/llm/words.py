@@ -115,6 +115,28 @@ def rolling(hashes: np.ndarray, k: int) -> np.ndarray:
         power = mix(power[:-half] * np.uint64(_BASE) + power[half:]) if len(power) > half else power[:0]
 
 
+class Lookup:
+    """Finds a set of 64-bit values in long arrays; a bit for each low part rules out most at once."""
+
+    def __init__(self, wanted: np.ndarray):
+        self.wanted = np.unique(wanted)
+        bits = min(24, max(12, int(32 * len(self.wanted)).bit_length()))
+        self.mask = np.uint64((1 << bits) - 1)
+        self.seen = np.zeros(1 << bits, bool)
+        self.seen[self.wanted & self.mask] = True
+
+    def positions(self, values: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(self.seen[values & self.mask])
+        return at[self.index(values[at]) >= 0]
+
+    def index(self, values: np.ndarray) -> np.ndarray:
+        """Index of each value in wanted, or -1."""
+        if not len(self.wanted):
+            return np.full(len(values), -1)
+        i = np.minimum(np.searchsorted(self.wanted, values), len(self.wanted) - 1)
+        return np.where(self.wanted[i] == values, i, -1)
+
+
 def text_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about most_bytes; a longer text makes a run of its own.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.llm import decontamination, license_scan, mixing, quality_rules, url_filter
+from tillsight.llm import decontamination, license_scan, mixing, near_duplicates, quality_rules, url_filter
 
 #: Source weights of the standard mix, in turn over the sources in code-point order.
 MIX_WEIGHTS = [3, 1, 2]
@@ -46,3 +46,8 @@ def find_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices of every document."""
     return license_scan.scan_licenses(_table(spark, root, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose three-word shingles are nine tenths the same, grouped."""
+    return near_duplicates.group_near_duplicates(_table(spark, root, "documents"), percent=90, k=3)

@@ -1,5 +1,64 @@
-"""Turn a table of raw documents into a training mix, stage by stage."""
+"""Turn a table of raw documents into a training mix, stage by stage.
+
+Each stage is written as Parquet to the shared folder and read again by the next, so a failure costs one stage.
+"""
 
 from __future__ import annotations
 
-STAGES: list = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillsight.llm import decontamination, mixing, near_duplicates, quality_rules, substring_dedup
+from tillsight.llm.queries import MIX_WEIGHTS
+from tillsight.sources.store import run_folder
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that neither the base rules nor the learned quality rules reject."""
+    judged = quality_rules.judge_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document, that with the smallest doc_id, of each group with four fifths of their five-word shingles in common."""
+    groups = near_duplicates.group_near_duplicates(docs, percent=80, k=5)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """All documents, without passages of 35 words or more that occur more than once; texts without any stay as they are."""
+    kept = substring_dedup.remove_repeats(docs, length=35).where("n_removed > 0").select("doc_id", "kept")
+    text = F.coalesce("kept", "text")
+    changed = docs.join(kept, "doc_id", "left").withColumns({"text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept").cast("bigint"))})
+    return changed.select(docs.columns)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    found = decontamination.find_benchmark_items(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents that the mix takes, with the number of words taken from each, repeats counted."""
+    taken = mixing.mix(docs, MIX_WEIGHTS, share=1.5, most_epochs=2).where("taken > 0").select("doc_id", "taken")
+    return docs.join(taken, "doc_id").select(*docs.columns, "taken")
+
+
+STAGES = [
+    ("quality rules", keep_good),
+    ("near duplicates", keep_one_of_each),
+    ("repeated passages", cut_repeats),
+    ("benchmark leaks", drop_leaks),
+    ("source mix", mix_sources),
+]
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all stages to the documents table."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    folder = run_folder(spark, "corpus_pipeline")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, root).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs

@@ -22,19 +22,30 @@ def _stars(links: DataFrame, large: bool) -> DataFrame:
     return joined.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(own).distinct()
 
 
+def contract(links: DataFrame, rounds: int = 1) -> DataFrame:
+    """Links (a, b), a the smaller, with the same components as the given ones and shorter paths."""
+    now = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
+    for _ in range(rounds):
+        now = _stars(_stars(now, large=True), large=False)
+    return cut_lineage(now.select(F.col("v").alias("a"), F.col("u").alias("b")))
+
+
+def labels(links: DataFrame) -> DataFrame:
+    """node and component: for each node of contracted links, a node it belongs together with, mostly the smallest."""
+    ends = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    return ends.unionByName(links.select(F.col("a").alias("node"), F.col("a").alias("component"))).groupBy("node").agg(F.min("component").alias("component"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) for every node of links (a, b).
 
     Alternates large and small stars until each component is one star; the rounds needed grow with the logarithm
     of the longest path.
     """
-    now = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     before = None
     while True:
-        now = cut_lineage(_stars(_stars(now, large=True), large=False))
-        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        links = contract(links)
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            break
+            return labels(links)
         before = state
-    roots = now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return now.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

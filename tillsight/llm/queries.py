@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, license_scan, mixing, near_duplicates, quality_rules, url_filter
+from tillsight.llm import decontamination, license_scan, mixing, near_duplicates, quality_rules, substring_dedup, toxicity, url_filter
 
 #: Source weights of the standard mix, in turn over the sources in code-point order.
 MIX_WEIGHTS = [3, 1, 2]
@@ -51,3 +52,14 @@ def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose three-word shingles are nine tenths the same, grouped."""
     return near_duplicates.group_near_duplicates(_table(spark, root, "documents"), percent=90, k=3)
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels that aren't held out."""
+    return toxicity.score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that repeat, as a checksum."""
+    kept = substring_dedup.remove_repeats(_table(spark, root, "documents"), length=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

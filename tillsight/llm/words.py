@@ -63,7 +63,7 @@ class Words:
     start, end: byte range of each word in data, which holds the texts in UTF-8.
     """
 
-    __slots__ = ("data", "doc", "end", "hashes", "start")
+    __slots__ = ("_sums", "data", "doc", "end", "hashes", "start")
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, fold: np.ndarray):
         self.data = data
@@ -80,9 +80,23 @@ class Words:
         self.end = np.flatnonzero(last) + 1
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_CODES[codes] * _power_table(_BASE, len(data)), out=sums[1:])
-        self.hashes = mix((sums[self.end] - sums[self.start]) * _power_table(_INVERSE, len(data) + 1)[self.start])
+        self._sums = sums
+        self.hashes = self._between(self.end)
         self.doc = np.searchsorted(self.start, offsets)
 
+    def _between(self, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[self.start]) * _power_table(_INVERSE, len(self.data) + 1)[self.start])
+
+    def prefix_hashes(self, n: int) -> np.ndarray:
+        """One hash per word, of its first n bytes."""
+        return self._between(np.minimum(self.end, self.start + n))
+
+    def parts(self, marks: bytes) -> np.ndarray:
+        """A number for each word that changes after any of the marks and with each text."""
+        is_mark = np.zeros(256, bool)
+        is_mark[np.frombuffer(marks, np.uint8)] = True
+        return np.cumsum(is_mark[self.data])[self.start] + self.doc_of_word()
+
     def doc_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.doc) - 1), np.diff(self.doc))
 

@@ -21,7 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group with four fifths of their five-word shingles in common."""
-    groups = near_duplicates.group_near_duplicates(docs, percent=80, k=5)
+    groups = near_duplicates.group_near_duplicates(docs, percent=80, k=5, counted=0.22)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

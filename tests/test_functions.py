@@ -15,11 +15,11 @@ from tillsight.functions.text import contains_text, form_trim, like_pattern, mat
 
 def test_form_numbers(spark):
     cases = [(" 4", 4, "4.00"), ("3abc", 3, "3.00"), ("2.7", 2, "2.70"), (None, 0, "0.00"), ("", 0, "0.00"),
-             ("-5x", -5, "-5.00"), ("99999999999", 2147483647, "0.00"), ("1,234.50", 1, "1.00"), ("12.5", 12, "12.50"),
+             ("-5x", -5, "-5.00"), ("99999999999", None, None), ("1,234.50", 1, "1.00"), ("12.5", 12, "12.50"),
              (".5", 0, "0.50"), ("+3.995", 3, "4.00"), ("-0.005", 0, "-0.01"), ("abc", 0, "0.00"), ("\t7", 7, "7.00")]
     df = spark.createDataFrame([(c[0],) for c in cases], "s string")
     got = [(r.i, r.m) for r in df.select(form_int("s").alias("i"), form_money("s").alias("m")).collect()]
-    assert got == [(i, Decimal(m)) for _, i, m in cases]
+    assert got == [(i, m and Decimal(m)) for _, i, m in cases]
 
 
 def test_form_trim_strips_form_whitespace(spark):

@@ -56,6 +56,8 @@ EXPECTED = {
     'price_carts': 'cart_id bigint, line_no int, product_id bigint, quantity int, unit_price decimal(10,2), subtotal decimal(20,2), cart_total decimal(20,2)',
     'product_consumption': 'product_id bigint, sold_7 bigint, sold_30 bigint, sold_90 bigint, sold_all bigint, rate_7 double, rate_30 double, rate_90 double',
     'product_daily_units': 'product_id bigint, day date, label string, units bigint, revenue decimal(20,2)',
+    'cashier_forecast': 'user_id bigint, name string, day date, h int, forecast bigint',
+    'product_recursive_forecast': 'product_id bigint, day date, h int, forecast double',
     'product_sales_forecast': 'product_id bigint, day date, h int, forecast bigint',
     'product_sales_history': 'product_id bigint, name string, quantity int, sale_item_id bigint, sale_id bigint, units int, sale_date timestamp_ntz',
     'recent_sales': 'sale_id bigint, sale_date timestamp_ntz, total_amount decimal(10,2), cashier_name string',

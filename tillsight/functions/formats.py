@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 # Date patterns used by the shop's screens and exports.
 DAY_LABEL = "MMM d"  # chart axis, e.g. 'Jun 3'
 REPORT_DATE = "MMM d, yyyy"  # report caption, e.g. 'Jun 3, 2024'
-REPORT_DATETIME = "MMM d, yyyy h:mm a"  # report line, e.g. 'Jun 3, 2024 2:05 PM'
-EXPORT_DATETIME = "yyyy-MM-dd HH:mm:ss"  # CSV and JSON, e.g. '2024-06-03 14:05:00'
+LONG_DATE = "MMMM d, yyyy"  # receipt, e.g. 'June 3, 2024'
 
 
 def _col(c: str | Column) -> Column:
@@ -21,6 +20,44 @@ def day_label(c: str | Column) -> Column:
     return F.date_format(_col(c), DAY_LABEL)
 
 
+def clock_text(c: str | Column) -> Column:
+    """Twelve-hour clock time: '2:05 PM'."""
+    hour = F.hour(_col(c))
+    shown = ((hour + 11) % 12 + 1).cast("string")
+    return F.concat(shown, F.lit(":"), F.lpad(F.minute(_col(c)).cast("string"), 2, "0"), F.when(hour < 12, " AM").otherwise(" PM"))
+
+
+def _moment(c: str | Column, day: str, between: str) -> Column:
+    # The day and the clock time are formatted apart: date_format on a time without a zone
+    # would read it in the session's zone and move times that a clock change skips.
+    return F.concat(F.date_format(_col(c).cast("date"), day), F.lit(between), clock_text(c))
+
+
+def report_datetime(c: str | Column) -> Column:
+    """Report line: 'Jun 3, 2024 2:05 PM'."""
+    return _moment(c, REPORT_DATE, " ")
+
+
+def recent_datetime(c: str | Column) -> Column:
+    """List of recent sales: 'Jun 3, 2:05 PM'."""
+    return _moment(c, DAY_LABEL, ", ")
+
+
+def receipt_datetime(c: str | Column) -> Column:
+    """Receipt: 'June 3, 2024 2:05 PM'."""
+    return _moment(c, LONG_DATE, " ")
+
+
+def list_datetime(c: str | Column) -> Column:
+    """Sales list: '2024-06-03 14:05'."""
+    return F.substring(_col(c).cast("string"), 1, 16)
+
+
+def export_datetime(c: str | Column) -> Column:
+    """CSV, JSON and searches: '2024-06-03 14:05:00'."""
+    return F.substring(_col(c).cast("string"), 1, 19)
+
+
 def money_text(c: str | Column) -> Column:
     """'$' and the amount rounded half-up to cents with comma separators.
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.sources.store import cut_lineage
+
 
 def assign_dense_ids(
     df: DataFrame,
@@ -30,8 +32,9 @@ def assign_dense_ids(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
-    positioned = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
+    # Stored before it is read twice: each run of the range partitioning samples its own bounds.
+    positioned = cut_lineage(
+        ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
     )
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(

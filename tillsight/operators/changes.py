@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.ids import assign_dense_ids, next_id_base
-from tillsight.functions.numbers import form_int, form_long, form_money
+from tillsight.functions.numbers import form_int, form_long, form_money, form_whole, must_fit
 from tillsight.functions.text import form_trim, normalise_role
 from tillsight import schema as S
 from tillsight.schema import MONEY, MONEY_SUM
@@ -47,7 +47,10 @@ class ChangeResult:
 
 
 def parse_cart_lines(cart_lines: DataFrame) -> DataFrame:
-    """Typed cart lines, each (cart, line) once; every line kept."""
+    """Typed cart lines, each (cart, line) once; every line kept.
+
+    A number that its column can't hold is null.
+    """
     return cart_lines.dropDuplicates(["cart_id", "line_no"]).select(
         "cart_id",
         "line_no",
@@ -60,12 +63,22 @@ def parse_cart_lines(cart_lines: DataFrame) -> DataFrame:
 
 
 def _valid():
-    return (F.col("product_id") > 0) & (F.col("quantity") > 0)
+    return F.coalesce((F.col("product_id") > 0) & (F.col("quantity") > 0), F.lit(False))
+
+
+def _too_large():
+    return F.col("product_id").isNull() | F.col("quantity").isNull() | F.col("subtotal").isNull()
 
 
 def validate_cart_lines(cart_lines: DataFrame) -> DataFrame:
-    """Lines with a positive product id and quantity; the product is not checked."""
-    return parse_cart_lines(cart_lines).where(_valid())
+    """Lines with a positive product id and quantity; the product is not checked.
+
+    A number that its column can't hold stops the job with an error that names the line.
+    """
+    lines = parse_cart_lines(cart_lines)
+    row = F.concat_ws("/", "cart_id", "line_no")
+    checked = {c: must_fit(F.col(c), row, c) for c in ("product_id", "quantity", "subtotal")}
+    return lines.withColumns(checked).where(_valid())
 
 
 def price_carts(t: ShopTables, cart_lines: DataFrame) -> DataFrame:
@@ -76,7 +89,10 @@ def price_carts(t: ShopTables, cart_lines: DataFrame) -> DataFrame:
     cart's kept lines. Lines of unknown products are left out.
     """
     lines = cart_lines.dropDuplicates(["cart_id", "line_no"]).select(
-        "cart_id", "line_no", form_long("product_id").alias("product_id"), form_int("quantity").alias("typed")
+        "cart_id",
+        "line_no",
+        form_long("product_id").alias("product_id"),
+        must_fit(form_whole("quantity"), F.concat_ws("/", "cart_id", "line_no"), "quantity").alias("typed"),
     )
     stock = t.inventory.select("product_id", F.col("price").alias("unit_price"), F.col("quantity").alias("stock"))
     priced = lines.join(stock, "product_id").select(
@@ -132,8 +148,8 @@ def post_sales(
     """Post carts as sales.
 
     A cart without a valid line is ``empty``; a cart whose cashier is not in
-    staff, or with a valid line naming an unknown product, is ``rejected``
-    whole; other carts are ``posted``: one header (total = sum of the valid
+    staff, with a valid line naming an unknown product, or with a number or a
+    total that its column can't hold, is ``rejected`` whole; other carts are ``posted``: one header (total = sum of the valid
     submitted subtotals), one item per valid line, and stock lowered by the
     units without a floor. Sale ids follow the largest sale id in
     (sale_date, cart_id) order, item ids the largest item id in
@@ -153,11 +169,13 @@ def post_sales(
         F.count_if("_valid").cast("int").alias("line_count"),
         F.sum(F.when(F.col("_valid"), F.col("subtotal"))).alias("_total"),
         F.count_if(F.col("_valid") & F.col("_known").isNull()).alias("_unknown"),
+        F.count_if(_too_large()).alias("_too_large"),
     )
     staff = t.staff.select("user_id", F.lit(True).alias("_cashier"))
     carts = carts.join(staff, "user_id", "left").withColumn(
         "status",
-        F.when(F.col("line_count") == 0, F.lit("empty"))
+        F.when((F.col("_too_large") > 0) | F.col("_total").try_cast(MONEY).isNull() & (F.col("line_count") > 0), F.lit("rejected"))
+        .when(F.col("line_count") == 0, F.lit("empty"))
         .when(F.col("_cashier").isNull() | (F.col("_unknown") > 0), F.lit("rejected"))
         .otherwise(F.lit("posted")),
     )
@@ -217,8 +235,8 @@ def _clean_product_fields(df: DataFrame) -> DataFrame:
         "product_id",
         F.coalesce(form_trim("name"), F.lit("")).alias("name"),
         F.coalesce(form_trim("description"), F.lit("")).alias("description"),
-        form_money("price").alias("price"),
-        form_int("quantity").alias("quantity"),
+        must_fit(form_money("price"), F.col("seq"), "price").alias("price"),
+        must_fit(form_int("quantity"), F.col("seq"), "quantity").alias("quantity"),
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.formats import REPORT_DATE, REPORT_DATETIME, money_text
+from tillsight.functions.formats import REPORT_DATE, report_datetime, money_text
 from tillsight.operators import inventory as inv
 from tillsight.operators import sales
 from tillsight.operators.filters import NO_FILTER, ReportFilter
@@ -49,7 +49,7 @@ def sales_report_display(t: ShopTables, flt: ReportFilter = NO_FILTER) -> DataFr
         .select(
             "sale_id",
             "sale_item_id",
-            F.date_format("sale_date", REPORT_DATETIME).alias("date_text"),
+            report_datetime("sale_date").alias("date_text"),
             "cashier",
             "product",
             "quantity",

@@ -506,6 +506,12 @@ LEFT JOIN agg a ON a.product_id = p.product_id AND a.day = d.day
 """
 
 
+def product_day_units(t: ShopTables, as_of: dt.date, days: int = 90) -> DataFrame:
+    """Per product and day of the trailing window: units sold, as the series value ``sales_count``."""
+    lines = t.lines_in_days(as_of - dt.timedelta(days=days), as_of, with_day=True)
+    return lines.groupBy("product_id", "day").agg(F.sum("quantity").alias("sales_count"))
+
+
 def product_day_sales(t: ShopTables, as_of: dt.date, days: int = 90) -> DataFrame:
     """Per product and day of the trailing window: distinct sales holding the product.
 

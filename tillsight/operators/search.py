@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.formats import EXPORT_DATETIME
+from tillsight.functions.formats import export_datetime
 from tillsight.functions.text import contains_text, form_trim, matches_pattern, name_key
 from tillsight.operators.sales import sales_with_cashier
 from tillsight.sources.tables import ShopTables
@@ -44,7 +44,7 @@ def search_sales(t: ShopTables, term: str = "el", day: dt.date | None = None, k:
         sales = sales.where(
             matches_pattern("cashier_name", term)
             | matches_pattern(F.col("sale_id").cast("string"), term)
-            | matches_pattern(F.date_format("sale_date", EXPORT_DATETIME), term)
+            | matches_pattern(export_datetime("sale_date"), term)
         )
     return sales.orderBy(*_newest_first()).limit(k).select(*SALE_LIST_COLUMNS)
 
@@ -135,7 +135,7 @@ def browse_sales(
     if len(term) >= 2:
         sales = sales.where(
             F.col("sale_id").cast("string").contains(term)
-            | F.date_format("sale_date", EXPORT_DATETIME).contains(term)
+            | export_datetime("sale_date").contains(term)
             | contains_text("cashier_name", term)
         )
     sales = sales.where(F.col("total_amount") >= F.lit(min_amount).cast("decimal(12,2)"))

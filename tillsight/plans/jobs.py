@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight import schema as S
 from tillsight.functions.dates import as_date
 from tillsight.operators import changes as ch
 from tillsight.operators import charts
@@ -71,10 +72,17 @@ def load_shop_tables(spark: SparkSession, root: str, target: str | None = None)
 
 
 def init_shop_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Publish the tables to a new folder, then create missing ones and seed it."""
+    """Create the tables that ``root`` lacks and seed staff and inventory, all in ``target`` (default: a new folder).
+
+    Staff and inventory are copied there first, as rows may be added; sale headers and
+    lines stay where they are. Running it again on the same target adds nothing.
+    """
     target = target or store.run_folder(spark, "init_shop_tables")
-    store.publish_tables(spark, root, target).collect()
-    return store.init_shop_tables(spark, target)
+    existing = [name for name in S.SHOP_TABLES if store.table_exists(spark, root, name)]
+    for name in ("staff", "inventory"):
+        if name in existing and not store.table_exists(spark, target, name):
+            store.write_table(read_table(spark, root, name), target, name)
+    return store.init_shop_tables(spark, target, {"staff", "inventory", *S.SHOP_TABLES} - ({*existing} - {"staff", "inventory"}))
 
 
 # Dashboard and charts -------------------------------------------------------
@@ -202,6 +210,23 @@ def product_sales_forecast(spark, root, as_of=None, horizon=30):
     )
 
 
+def cashier_forecast(spark, root, as_of=None, horizon=30):
+    """Thirty forecast days of the sale count for every cashier and everyone on the staff list."""
+    day, staff = as_of_date(as_of), _t(spark, root).staff
+    series = _history(spark, root, as_of, 90, ("user_id",))
+    keys = staff.select("user_id").union(series.select("user_id"))
+    forecast = fc.sales_forecast(series, day, horizon, by=("user_id",), keys=keys)
+    return forecast.join(staff.select("user_id", "name"), "user_id", "left").select("user_id", "name", "day", "h", "forecast")
+
+
+def product_recursive_forecast(spark, root, as_of=None, horizon=30):
+    """Thirty forecast days of units sold for every product with sales in the last ninety days."""
+    t, day = _t(spark, root), as_of_date(as_of)
+    units = sales.product_day_units(t, day, 90).join(t.inventory.select("product_id"), "product_id", "left_semi")
+    forecast = fc.recursive_forecast(units, day, horizon, by=("product_id",))
+    return forecast.select("product_id", "day", "h", "forecast")
+
+
 def cashier_sales_patterns(spark, root, as_of=None):
     return fc.sales_patterns(_history(spark, root, as_of, 90, ("user_id",)), by=("user_id",))
 

@@ -9,6 +9,7 @@ overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,14 +65,13 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     return path
 
 
-# Published sort order: sale headers by time, so Parquet row-group statistics
-# on sale_date are tight and trailing-window filters skip old data; lines by
-# sale id, which rises with time.
+# Sort order on request: sale headers by time; lines by sale id, which rises with
+# time, so that reads of a range of ids skip most row groups.
 LAYOUT = {"sale_headers": ["sale_date", "sale_id"], "sale_items": ["sale_id", "sale_item_id"]}
 
 
 def publish_tables(
-    spark: SparkSession, source: str, target: str, layout: bool = True, partition_days: bool = False
+    spark: SparkSession, source: str, target: str, layout: bool = False, partition_days: bool = False
 ) -> DataFrame:
     """Read the four shop tables from ``source`` under their declared schemas
     and write them to ``target``.
@@ -107,24 +107,25 @@ def publish_tables(
     return counts
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(table_path(root, name)).schema
         return True
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
-def create_missing_tables(spark: SparkSession, root: str) -> list[str]:
-    """Create each absent shop table under ``root`` empty, with its declared schema.
+def create_missing_tables(spark: SparkSession, root: str, names: Iterable[str] = tuple(S.SHOP_TABLES)) -> list[str]:
+    """Create each of the shop tables in ``names`` that is absent under ``root`` empty, with its declared schema.
 
     Existing tables are left untouched. Returns the names created.
     """
     created = []
-    for name, declared in S.SHOP_TABLES.items():
-        path = table_path(root, name)
-        if not _exists(spark, path):
-            spark.createDataFrame([], declared).write.mode("ignore").parquet(path)
+    for name in names:
+        if not table_exists(spark, root, name):
+            spark.createDataFrame([], S.SHOP_TABLES[name]).write.mode("ignore").parquet(table_path(root, name))
             created.append(name)
     return created
 
@@ -160,13 +161,13 @@ def seed_rows(staff: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataFr
     return new_staff, new_products
 
 
-def init_shop_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create missing tables under ``root``, then append the seed rows.
+def init_shop_tables(spark: SparkSession, root: str, names: Iterable[str] = tuple(S.SHOP_TABLES)) -> DataFrame:
+    """Create those of ``names`` missing under ``root``, then append the seed rows.
 
     Running it again adds nothing. Returns ``table_name, id, name`` per row
     added (read from the rows just appended).
     """
-    create_missing_tables(spark, root)
+    create_missing_tables(spark, root, names)
     staff = read_table(spark, root, "staff")
     inventory = read_table(spark, root, "inventory")
     new_staff, new_products = seed_rows(staff, inventory)

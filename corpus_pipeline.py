@@ -9,28 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import decontamination, mixing, near_duplicates, quality_rules, substring_dedup
+from tillsight.llm.keys import has_unique_ids, row_key
 from tillsight.llm.queries import MIX_WEIGHTS
 from tillsight.sources.store import run_folder
 
 
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of docs with a doc_id in ids; a missing one counts as a value."""
+    chosen = ids.select(F.col("doc_id").alias("_chosen"))
+    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that neither the base rules nor the learned quality rules reject."""
-    judged = quality_rules.judge_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents that neither the base rules nor the learned quality rules reject.
+
+    Rows that share a doc_id, or have none, stay if any of them is good.
+    """
+    return _only(docs, quality_rules.judge_quality(docs, spark.read.parquet(f"{root}/labels.parquet")).where("kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group with four fifths of their five-word shingles in common."""
-    groups = near_duplicates.group_near_duplicates(docs, percent=80, k=5, counted=0.22)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document, that with the smallest doc_id, of each group with four fifths of their five-word shingles in common.
+
+    Of repeated rows one stays.
+    """
+    once = docs if has_unique_ids(docs) else docs.dropDuplicates(["doc_id", "text"])
+    return _only(once, near_duplicates.group_near_duplicates(once, percent=80, k=5, counted=0.22).where("doc_id <=> component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without passages of 35 words or more that occur more than once; texts without any stay as they are."""
-    kept = substring_dedup.remove_repeats(docs, length=35).where("n_removed > 0").select("doc_id", "kept")
-    text = F.coalesce("kept", "text")
-    changed = docs.join(kept, "doc_id", "left").withColumns({"text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept").cast("bigint"))})
-    return changed.select(docs.columns)
+    changed = F.col("n_removed") > 0
+    new = {"text": F.when(changed, F.col("kept")).otherwise(F.col("row.text")), "n_chars": F.when(changed, F.length("kept").cast("long")).otherwise(F.col("row.n_chars"))}
+    return substring_dedup.find_repeats(docs, length=35).select([new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,9 +51,13 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that the mix takes, with the number of words taken from each, repeats counted."""
-    taken = mixing.mix(docs, MIX_WEIGHTS, share=1.5, most_epochs=2).where("taken > 0").select("doc_id", "taken")
-    return docs.join(taken, "doc_id").select(*docs.columns, "taken")
+    """The documents that the mix takes, with the number of words taken from each, repeats counted.
+
+    Of repeated rows each takes what the one that is first in the mix takes.
+    """
+    keyed = docs.select(row_key(docs).alias("doc_id"), "source", "text", F.struct("*").alias("row"))
+    taken = mixing.mix(keyed, MIX_WEIGHTS, share=1.5, most_epochs=2).groupBy("doc_id").agg(F.max("taken").alias("taken")).where("taken > 0")
+    return keyed.select("doc_id", "row").join(taken, "doc_id").select(*[f"row.{c}" for c in docs.columns if c != "taken"], "taken")
 
 
 STAGES = [

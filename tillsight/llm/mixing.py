@@ -93,7 +93,7 @@ def mix(
         F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"),
     )
     within = (
-        Window.partitionBy("source", "_range").orderBy("_key", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy("source", "_range").orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     placed = (
         ranged.withColumn("_end", F.sum("size").over(within))

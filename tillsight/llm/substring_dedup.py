@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsight.llm.fm_index import FMIndex
+from tillsight.llm.keys import row_key
 from tillsight.llm.words import PLAIN, Words, mix, rolling, words_of
 from tillsight.sources.store import run_folder
 
@@ -50,7 +52,7 @@ def _pieces(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _find_pieces(docs: DataFrame, length: int) -> DataFrame:
-    """doc_id, start (word), n (windows), anchor and digest (hash of all words) of every piece."""
+    """key, start (word), n (windows), anchor and digest (hash of all words) of every piece."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,21 +63,21 @@ def _find_pieces(docs: DataFrame, length: int) -> DataFrame:
                 text = np.searchsorted(words.doc, first, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"].take(pa.array(row + text)),
+                        batch["key"].take(pa.array(row + text)),
                         pa.array((first - words.doc[text]).astype(np.int32)),
                         pa.array(n.astype(np.int32)),
                         pa.array(anchor.view(np.int64)),
                         pa.array(digest.view(np.int64)),
                     ],
-                    ["doc_id", "start", "n", "anchor", "digest"],
+                    ["key", "start", "n", "anchor", "digest"],
                 )
 
-    return docs.mapInArrow(find, "doc_id long, start int, n int, anchor long, digest long")
+    return docs.mapInArrow(find, "key long, start int, n int, anchor long, digest long")
 
 
 def _with_words(chosen: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """anchor, digest, copies and words (their hashes) of chosen pieces."""
-    by_text = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor", "digest", "copies")).alias("pieces"))
+    by_text = chosen.groupBy("key").agg(F.collect_list(F.struct("start", "n", "anchor", "digest", "copies")).alias("pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +92,7 @@ def _with_words(chosen: DataFrame, docs: DataFrame, length: int) -> DataFrame:
                 binary = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer((offsets * 6).astype(np.int32)), pa.py_buffer(hashes)])
                 yield pa.RecordBatch.from_arrays([pieces.field("anchor"), pieces.field("digest"), pieces.field("copies"), binary], ["anchor", "digest", "copies", "words"])
 
-    return docs.join(by_text, "doc_id").select("text", "pieces").mapInArrow(cut, "anchor long, digest long, copies long, words binary")
+    return docs.join(by_text, "key").select("text", "pieces").mapInArrow(cut, "anchor long, digest long, copies long, words binary")
 
 
 def _search(pieces: DataFrame, length: int, shard: int) -> DataFrame:
@@ -133,31 +135,27 @@ def _search(pieces: DataFrame, length: int, shard: int) -> DataFrame:
     return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "digest long, repeated long")
 
 
-def remove_repeats(docs: DataFrame, length: int = 35, shard: int = 300_000) -> DataFrame:
-    """doc_id, n_words, n_removed and kept: the words of each document that no repeated window covers, joined by spaces.
-
-    docs: doc_id (unique), text; other columns are ignored. Words are runs of anything but ASCII white space, taken
-    unchanged. A window is ``length`` consecutive words of one document; it is repeated if the same words start
-    anywhere else, in the same document too. All places of a repeated passage are removed. Texts under ``length`` words stay whole; null and
-    empty ones have no words. shard: words in one index, which bounds a task's memory.
-    """
+def find_repeats(docs: DataFrame, length: int = 35, shard: int = 300_000) -> DataFrame:
+    """As remove_repeats, with all columns of docs as one column ``row`` in place of doc_id."""
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    key = row_key(docs).alias("key")
+    texts = docs.select(key, "text")
     pieces = _find_pieces(texts, length)
     shared = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
     folder = run_folder(spark, "remove_repeats")
     pieces.join(shared, "anchor").write.parquet(folder)
     met = spark.read.parquet(folder)
-    one = F.min(F.struct("doc_id", "start", "n")).alias("one")
+    one = F.min(F.struct("key", "start", "n")).alias("one")
     chosen = met.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("copies"), one).select("anchor", "digest", "copies", "one.*")
     repeated = _search(_with_words(chosen, texts, length), length, shard)
-    spans = met.join(repeated, "digest").groupBy("doc_id").agg(F.collect_list(F.struct("start", "repeated")).alias("spans"))
+    spans = met.join(repeated, "digest").groupBy("key").agg(F.collect_list(F.struct("start", "repeated")).alias("spans"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for text, spans in zip(batch["text"], batch["spans"]):
+            for text, spans in zip(batch["row"].field("text"), batch["spans"]):
                 words = (text.as_py() or "").encode().split()
+                n_words.append(len(words))
                 if spans.is_valid:
                     own = spans.values
                     bits = (own.field("repeated").to_numpy()[:, None] >> np.arange(_MOST + 1)) & 1
@@ -165,17 +163,27 @@ def remove_repeats(docs: DataFrame, length: int = 35, shard: int = 300_000) -> D
                     edges = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edges, windows, 1)
                     np.add.at(edges, windows + length, -1)
-                    stay = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
-                    n_removed.append(len(words) - len(stay))
-                    n_words.append(len(words))
-                    words = [words[i] for i in stay]
-                else:
-                    n_words.append(len(words))
-                    n_removed.append(0)
+                    words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
+                n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept"],
+                [batch["row"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
+                ["row", "n_words", "n_removed", "kept"],
             )
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept string")
+    rows = docs.select(key, F.struct("*").alias("row")).join(spans, "key", "left").select("row", "spans")
+    counts = StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    return rows.mapInArrow(keep, StructType([rows.schema["row"], *counts]))
+
+
+def remove_repeats(docs: DataFrame, length: int = 35, shard: int = 300_000) -> DataFrame:
+    """doc_id, n_words, n_removed and kept: the words of each document that no repeated window covers, joined by spaces.
+
+    docs: doc_id, text; other columns are ignored. Words are runs of anything but ASCII white space, taken
+    unchanged. A window is ``length`` consecutive words of one document; it is repeated if the same words start
+    anywhere else, in the same document too. All places of a repeated passage are removed. Texts under ``length`` words stay whole; null and
+    empty ones have no words. Rows that repeat a doc_id, or lack one, are documents of their own. shard: words in one index, which bounds a
+    task's memory.
+    """
+    found = find_repeats(docs.select(F.col("doc_id").cast("long"), "text"), length, shard)
+    return found.select("row.doc_id", "n_words", "n_removed", "kept")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.words import LETTERS, Lookup, Words, mix, words_of
-from tillsight.sources.store import cut_lineage
+from tillsight.sources.store import cut_lineage, run_folder
 
 #: Words of each symbol, in English, German, French and Spanish.
 LEXICON = {
@@ -118,10 +118,20 @@ class _Scorer:
         return total
 
 
-def _training(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts to learn from, with their label; never those that are held out."""
-    known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
-    return docs.where(~held_out()).join(known, F.col("doc_id") == F.col("_id")).select("text", "toxic")
+def _training(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, float]:
+    """Texts to learn from, with their label, never held out; and how many clean texts each stands for, against a toxic one.
+
+    Rows are chosen by a hash of doc_id, about per_label of each label, so that only their ids are broadcast and no other text moves.
+    """
+    known = labels.where(F.col("toxic").isNotNull() & ~held_out()).select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
+    rows = {toxic: n for toxic, n in known.groupBy("toxic").count().collect()}
+    share = {toxic: min(1.0, per_label / n) for toxic, n in rows.items()}
+    place = F.shiftrightunsigned(F.xxhash64("_id"), 11) / F.lit(float(1 << 53))
+    chosen = known.where(place < F.when(F.col("toxic") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0)))
+    texts = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "toxic")
+    folder = run_folder(docs.sparkSession, "toxicity")
+    texts.write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder), share.get(1, 1.0) / share.get(0, 1.0)
 
 
 def held_out():
@@ -129,12 +139,12 @@ def held_out():
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
 
 
-def learn_insults(training: DataFrame, purity: float = 0.9, contexts: int = 8, least_texts: int = 5) -> dict[int, float]:
+def learn_insults(training: DataFrame, clean_weight: float = 1.0, purity: float = 0.9, contexts: int = 8, least_texts: int = 5) -> dict[int, float]:
     """Word beginnings, as hashes, that mark toxic texts, with their weights.
 
     A beginning is a candidate if toxic texts have it after ``contexts`` different words: words of a text that
     is only copied often always follow the same one. It is kept if at least ``purity`` of all labelled texts with
-    it are toxic, each rate taken within its own label. The weight is the log of the odds ratio, at most 1 for the surest.
+    it are toxic, where a clean text counts clean_weight times. The weight is the log of the odds ratio, at most 1 for the surest.
     """
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +172,8 @@ def learn_insults(training: DataFrame, purity: float = 0.9, contexts: int = 8, l
                     np.add.at(counts, (toxic[row + found[0]], found[1]), 1)
                 np.add.at(counts, (toxic[row:stop], -1), 1)
         stems = np.append(candidates.wanted, np.uint64(0)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(stems), pa.array(counts[0]), pa.array(counts[1])], ["stem", "clean", "toxic"])
+        some = counts.any(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (stems, *counts)], ["stem", "clean", "toxic"])
 
     counted = training.mapInArrow(texts_with, "stem long, clean long, toxic long").groupBy("stem").agg(F.sum("clean"), F.sum("toxic"))
     rows = {int(np.int64(stem).view(np.uint64)): (clean, toxic) for stem, clean, toxic in counted.collect()}
@@ -170,7 +181,7 @@ def learn_insults(training: DataFrame, purity: float = 0.9, contexts: int = 8, l
     weights = {}
     for stem, (clean, toxic) in rows.items():
         rate, other = (toxic + 0.5) / (all_toxic + 1), (clean + 0.5) / (all_clean + 1)
-        if toxic >= least_texts and toxic >= purity * (toxic + clean) and rate > other:
+        if toxic >= least_texts and toxic >= purity * (toxic + clean_weight * clean) and rate > other:
             weights[stem] = min(1.0, math.log(rate / other) / math.log(100))
     return weights
 
@@ -200,15 +211,14 @@ def _dividing_total(totals: DataFrame) -> float:
     return cuts[len(cuts) // 2 if cuts[-1] < 1000 else 0] / 10
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 25_000) -> DataFrame:
     """One row per document: doc_id, held_out, score (0 to 1) and predicted (1 if score is at least 0.5).
 
     docs: doc_id, text. labels: doc_id, toxic (1 or 0; null: unknown). Other columns are ignored. Insults and the dividing
     total are learned from labelled documents that aren't held out; without any toxic ones, INSULTS and a total of 1 stand in. A null or
-    empty text scores 0.
+    empty text scores 0. per_label: about how many labelled texts of each kind insults are learned from, whatever the size of docs.
     """
-    training = _training(docs, labels)
-    insults = dict.fromkeys(_hashes(INSULTS), 1.0) | learn_insults(training)
+    insults = dict.fromkeys(_hashes(INSULTS), 1.0) | learn_insults(*_training(docs, labels, per_label))
     scored = cut_lineage(_totals(docs.withColumn("doc_id", F.col("doc_id").cast("long")), insults, "doc_id"))
     known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id").alias("_id"), "toxic")
     totals = scored.where(~held_out()).join(known, F.col("doc_id") == F.col("_id"))

@@ -3,9 +3,10 @@
 A text block matches a template if it holds at least a given share of the template's distinct words.
 Comparing every block would be slow, so words are put in one global order, rare ones first by their
 frequency in all documents. A block that misses none but the allowed few of a template's words must
-hold one of the template's first words in that order (its prefix). Only where a prefix word occurs is
-a block cut, placed by the word's position in the template, dropped if the text's edge leaves it too
-short, and compared word by word.
+hold one of the template's first words in that order (its prefix). Only around prefix words are blocks
+compared. A template whose words must stand in order has one possible block there, placed by the
+word's position in the template; for any other, all blocks that hold the prefix word count, as the
+words may stand in any order.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.words import LETTERS, Lookup, words_of
+from tillsight.llm.words import LETTERS, Lookup, Words, words_of
 
 
 class Template(NamedTuple):
@@ -81,22 +82,56 @@ class _Pattern:
         rare_first = sorted(self.distinct.tolist(), key=lambda w: (frequencies.get(w, 0), w))
         self.prefix = np.array(rare_first[: len(rare_first) - self.least + 1], np.uint64)
 
-    def starts(self, words, doc_of: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First words of all matching blocks, and the share of the template's words in each."""
-        starts = [hits[words.hashes[hits] == w] - q for q, w in enumerate(self.words) if w in self.prefix]
-        docs = [doc_of[hits[words.hashes[hits] == w]] for w in self.words if w in self.prefix]
-        both = np.unique(np.stack([np.concatenate(docs), np.concatenate(starts)]), axis=1)
-        low, high = words.doc[both[0]], words.doc[both[0] + 1]
-        first, last = np.maximum(both[1], low), np.minimum(both[1] + len(self.words), high)
-        fits = last - first >= (len(self.words) if self.in_order else self.least)
-        first, last = first[fits], last[fits]
-        at = first[:, None] + np.arange(len(self.words))
-        block = np.where(at < last[:, None], words.hashes[np.minimum(at, len(words.hashes) - 1)], np.uint64(0))
+    def starts(self, words: Words, doc_of: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First words of all matching blocks, in rising order, and the share of the template's words in each.
+
+        hits: where any prefix word stands, in rising order.
+        """
+        return self._same(words, doc_of, hits) if self.in_order else self._similar(words, doc_of, hits)
+
+    def _same(self, words: Words, doc_of: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Blocks that hold the template word for word."""
+        word, place = self.prefix[0], int(np.flatnonzero(self.words == self.prefix[0])[0])
+        at = hits[words.hashes[hits] == word]
+        first, doc = at - place, doc_of[at]
+        first = first[(first >= words.doc[doc]) & (first + len(self.words) <= words.doc[doc + 1])]
+        first = first[(words.hashes[first[:, None] + np.arange(len(self.words))] == self.words).all(axis=1)]
+        return first, np.ones(len(first))
+
+    def _similar(self, words: Words, doc_of: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Blocks of the template's length, or up to the text's end, that hold enough of its words in any order."""
+        size = len(self.words)
+        own = hits[np.isin(words.hashes[hits], self.prefix)]
+        if not len(own):
+            return own, np.empty(0)
+        in_reach = np.zeros(len(words.hashes) + 2 * size, bool)
+        in_reach[own[:, None] + np.arange(1, 2 * size)] = True
+        near = np.flatnonzero(in_reach[size:-size])
+        hashes = words.hashes[near]
+        change = np.zeros(len(words.hashes) + 1, np.int64)
+        for word in self.distinct:
+            at = near[hashes == word]
+            # a word is in all blocks that start from size - 1 words before it up to itself; those that
+            # also hold its previous place have counted it there
+            first = np.maximum(at - size + 1, words.doc[doc_of[at]])
+            first[1:] = np.maximum(first[1:], at[:-1] + 1)
+            change[first] += 1
+            change[at + 1] -= 1
+        held = np.cumsum(change)
+        first = np.flatnonzero(held >= self.least)
+        return first, held[first] / len(self.distinct)
+
+    def places(self, doc_of: np.ndarray, starts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Of matching blocks that overlap only the fullest, from left to right."""
         if self.in_order:
-            share = (block == self.words).all(axis=1).astype(float)
-            return first[share == 1], share[share == 1]
-        held = sum(((block == w).any(axis=1) for w in self.distinct), np.zeros(len(block), np.int64))
-        return first[held >= self.least], held[held >= self.least] / len(self.distinct)
+            return starts
+        apart = starts + doc_of[starts] * len(self.words)  # blocks of different texts never overlap
+        found, i = [], 0
+        while i < len(starts):
+            stop = np.searchsorted(apart, apart[i] + len(self.words))
+            found.append(i + int(np.argmax(shares[i:stop])))
+            i = np.searchsorted(apart, apart[found[-1]] + len(self.words))
+        return starts[np.array(found, np.int64)]
 
 
 def scan_licenses(
@@ -137,9 +172,11 @@ def scan_licenses(
                         if is_base:
                             base[d + row].add(pattern.label)
                     if is_base:
+                        places = pattern.places(doc_of, starts, shares)
+                        docs_hit = doc_of[places]
                         np.add.at(n_base, docs_hit + row, 1)
-                        np.minimum.at(first, docs_hit + row, starts - words.doc[docs_hit])
-                        np.maximum.at(last, docs_hit + row, starts - words.doc[docs_hit])
+                        np.minimum.at(first, docs_hit + row, places - words.doc[docs_hit])
+                        np.maximum.at(last, docs_hit + row, places - words.doc[docs_hit])
             none = n_base == 0
             joined = [pa.array([",".join(sorted(x)) for x in sets], pa.string()) for sets in (base, labels)]
             yield pa.RecordBatch.from_arrays(

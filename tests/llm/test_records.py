@@ -23,6 +23,10 @@ def test_url_rules_and_vocabulary(spark):
         7: ("https://free.org/bets", "free.org", "/bets", None, "block"),
         8: ("no address", "", "", None, "allow"),
         9: (None, "", "", None, "allow"),
+        10: ("https://x.org/?q=PORN", "x.org", "/", None, "block"),
+        11: ("https://x.org/a#free-bets", "x.org", "/a", None, "block"),
+        12: ("casino.org/xxx", "", "", None, "block"),
+        13: ("http://example.com/?q=porn", "example.com", "/", "com/", "allow"),
     }
     rules = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
     pages = spark.createDataFrame([(i, u[0], "x") for i, u in urls.items()], "page_id long, url string, host string")

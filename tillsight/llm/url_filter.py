@@ -1,4 +1,4 @@
-"""Judge web addresses by host and path rules, and by a weighted vocabulary where no rule fits.
+"""Judge web addresses by host and path rules, and by a weighted vocabulary over all of the address where no rule fits.
 
 An Aho-Corasick automaton finds all vocabulary terms of an address in one pass. A term counts only
 where no letter or digit touches it, so that ``bets`` isn't found in ``alphabets``. One strict term
@@ -79,11 +79,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], **vocabulary) -> DataFrame:
     """One row per page: page_id, host, path, rule and verdict (allow or block).
 
     pages: page_id, url; other columns are ignored. The longest fitting rule decides; elsewhere the
-    vocabulary does, over host and path. A null or empty url, or one without ``://``, has an empty host
-    and path, fits no rule and is allowed. Repeated rows are judged one by one.
+    vocabulary does, over the whole url in lower case. A null or empty url, or one
+    without ``://``, has an empty host and path and fits no rule; a null or empty one is allowed.
+    Repeated rows are judged one by one.
     """
     host, path = host_and_path(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), F.lower(F.coalesce("url", F.lit(""))).alias("_url"))
     rule, ruled = fitting_rule(F.col("host"), F.col("path"), rules)
-    judged = parts.withColumn("_words", vocabulary_verdict(**vocabulary)(F.lower(F.concat("host", "path"))))
+    judged = parts.withColumn("_words", vocabulary_verdict(**vocabulary)(F.col("_url")))
     return judged.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(ruled, F.col("_words")).alias("verdict"))

@@ -20,6 +20,11 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """text and row of each document under a doc_id that is never missing and that only repeated rows share."""
+    return docs.select(row_key(docs).alias("doc_id"), "text", F.struct("*").alias("row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that neither the base rules nor the learned quality rules reject.
 
@@ -31,10 +36,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group with four fifths of their five-word shingles in common.
 
-    Of repeated rows one stays.
+    Of repeated rows one stays. A document without a doc_id stays only if its whole group has none.
     """
-    once = docs if has_unique_ids(docs) else docs.dropDuplicates(["doc_id", "text"])
-    return _only(once, near_duplicates.group_near_duplicates(once, percent=80, k=5, counted=0.22).where("doc_id <=> component_id"))
+    group = lambda x: near_duplicates.group_near_duplicates(x, percent=80, k=5, counted=0.22)
+    if has_unique_ids(docs):
+        return _only(docs, group(docs).where("doc_id = component_id"))
+    once = _keyed(docs).dropDuplicates(["doc_id"])
+    members = once.select("doc_id", F.col("row.doc_id").alias("id")).join(group(once), "doc_id")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first"))
+    return _only(once, first.select("first.doc_id")).select([f"row.{c}" for c in docs.columns])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,9 +55,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontamination.find_benchmark_items(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item; each row is judged by its own text."""
+    keyed = _keyed(docs)
+    found = decontamination.find_benchmark_items(keyed, spark.read.parquet(f"{root}/benchmark.parquet"))
+    return keyed.join(found.select("doc_id"), "doc_id", "left_anti").select([f"row.{c}" for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

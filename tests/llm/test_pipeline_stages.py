@@ -54,6 +54,18 @@ def test_repeated_rows_and_missing_ids(spark, root, stages):
     assert len(texts(mixed)) <= 6 and mixed.where("taken > 2 * 90").isEmpty()
 
 
+def test_documents_without_ids_are_compared(spark, root, stages):
+    _, judge, _, leaks, _ = stages
+    a, b, c = prose(1, 80), prose(2, 90), prose(4, 70)
+    near = lambda t: t.replace(t.split()[-1], "changed")
+    one = judge(spark, table(spark, [(None, a), (None, near(a)), (None, b), (9, near(b)), (8, c), (7, near(c)), (None, None)]), root)
+    assert one.columns == SCHEMA.replace(",", "").split()[::2]
+    kept = texts(one)
+    assert len(kept) == 4 and {(9, near(b)), (7, near(c)), (None, None)} < set(kept) and {(None, a), (None, near(a))} & set(kept)
+    leak = f"{prose(5, 40)} {prose(3, 20)}"
+    assert texts(leaks(spark, table(spark, [(None, leak), (None, a), (1, leak), (1, b)]), root)) == sorted([(None, a), (1, b)], key=str)
+
+
 def test_passages_are_cut_from_every_row(spark, root, stages):
     passage = prose(9, 40)
     rows = [(1, f"{prose(10, 30)} {passage}"), (1, f"{passage}\n{prose(11, 5)}"), (2, "as  it\nis"), (None, None)]

@@ -114,13 +114,14 @@ def _counts(labelled: DataFrame, cuts: dict[str, list[float]]) -> dict:
 
 
 def learn_decision_list(
-    labelled: DataFrame, bad: Column, precision: float = 0.9, least_rows: int = 5, most_rules: int = 8, most_conditions: int = 3
+    labelled: DataFrame, bad: Column, precision: float = 0.9, least_rows: int = 5, most_conditions: int = 3
 ) -> list[list[Condition]]:
     """Ordered conjunctions that single out bad documents.
 
     labelled: doc_id and FEATURES, one row per labelled document. A third of the rows, chosen by hash,
     is held back: a rule keeps only the conditions that make it more precise there, and counts only if
-    it covers ``least_rows`` bad documents at ``precision``. No bad rows, no rules.
+    it covers ``least_rows`` bad documents at ``precision``. Learning ends with the first rule that
+    doesn't; each rule takes away the rows it covers, so that comes. No bad rows, no rules.
     """
     rest = cut_lineage(labelled.select(*FEATURES, bad.alias("_bad"), (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("_held")))
     quantiles = [i / _BINS for i in range(1, _BINS)] + [0.97, 0.99]
@@ -130,7 +131,7 @@ def learn_decision_list(
     rules: list[list[Condition]] = []
     if not all(found[f] for f in FEATURES):
         return rules
-    while len(rules) < most_rules:
+    while True:
         rule: list[Condition] = []
         steps: list[tuple[float, int]] = []  # on held-back rows, with ever more conditions: precision, bad rows
         while len(rule) < most_conditions:

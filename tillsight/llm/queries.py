@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, license_scan, mixing, near_duplicates, quality_rules, substring_dedup, toxicity, url_filter
+from tillsight.llm import (
+    decontamination,
+    fill_in_middle,
+    license_scan,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    substring_dedup,
+    toxicity,
+    url_filter,
+    whitening,
+)
 
 #: Source weights of the standard mix, in turn over the sources in code-point order.
 MIX_WEIGHTS = [3, 1, 2]
@@ -63,3 +75,20 @@ def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 35 words that repeat, as a checksum."""
     kept = substring_dedup.remove_repeats(_table(spark, root, "documents"), length=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example and rebuilt from it, as checksums."""
+    examples = fill_in_middle.restore(fill_in_middle.fill_in_middle(_table(spark, root, "documents")))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256")
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(_table(spark, root, "pages"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four leading components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))

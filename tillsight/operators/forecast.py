@@ -21,7 +21,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import weekday_sunday0
 from tillsight.functions.noise import seeded_uniform
 
 
@@ -51,12 +50,16 @@ def indexed(series: DataFrame, by: tuple[str, ...] = (), value: str = "sales_cou
     )
 
 
-def series_stats(series: DataFrame, by: tuple[str, ...] = (), value: str = "sales_count") -> DataFrame:
+def series_stats(
+    series: DataFrame, by: tuple[str, ...] = (), value: str = "sales_count", more: dict[str, Column] | None = None
+) -> DataFrame:
     """One row per series: ``n, mean, slope, intercept, cv, first7, last7, last_y``.
 
     Slope and intercept are 0 when n < 2; cv is 0.1 when n < 2 or the mean
     is not positive. A global (``by=()``) empty series still gives one row.
+    ``more`` names further aggregates of :func:`indexed` rows for the same pass.
     """
+    more = more or {}
     ix = indexed(series, by, value)
     agg = _group(ix, by).agg(
         F.count(F.lit(1)).alias("n"),
@@ -67,6 +70,7 @@ def series_stats(series: DataFrame, by: tuple[str, ...] = (), value: str = "sale
         F.avg(F.when(F.col("x") < 7, F.col("y"))).alias("first7"),
         F.avg(F.when(F.col("x") >= F.col("n") - 7, F.col("y"))).alias("last7"),
         F.max_by("y", "x").alias("last_y"),
+        *[c.alias(name) for name, c in more.items()],
     )
     n, m = F.col("n"), F.coalesce(F.col("_m"), F.lit(0.0))
     return agg.select(
@@ -79,6 +83,7 @@ def series_stats(series: DataFrame, by: tuple[str, ...] = (), value: str = "sale
         "first7",
         "last7",
         "last_y",
+        *more,
     )
 
 
@@ -132,22 +137,45 @@ def monthday_index(series: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return _calendar_index(series, by, F.dayofmonth("day"), "day_of_month")
 
 
-def _as_map(index: DataFrame, by: tuple[str, ...], key: str, name: str) -> DataFrame:
-    entries = F.array_sort(F.collect_list(F.struct(F.col(key).alias("k"), F.col("seasonal_index").alias("v"))))
-    return _group(index, by).agg(F.map_from_entries(entries).alias(name))
+class _Slots:
+    """Seasonal indices by slot (a weekday, say), taken from the aggregate that gives the other statistics."""
+
+    def __init__(self, name: str, slot: Column, values: range):
+        self.name, self.slot, self.values = name, slot, values
+
+    def means(self) -> dict[str, Column]:
+        return {f"_{self.name}_{v}": F.avg(F.when(self.slot == v, F.col("y"))) for v in self.values}
+
+    def indices(self) -> Column:
+        """Map from each slot seen to its mean over the overall mean."""
+        m = F.col("mean")
+        entries = []
+        for v in self.values:
+            own = F.col(f"_{self.name}_{v}")
+            index = F.when(m > 0, own / m).otherwise(F.lit(1.0))
+            entries.append(F.when(own.isNotNull(), F.struct(F.lit(v).alias("k"), index.alias("v"))))
+        return F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias(self.name)
 
 
-def _join(left: DataFrame, right: DataFrame, by: tuple[str, ...], how: str = "inner") -> DataFrame:
-    return left.join(right, list(by), how) if by else left.crossJoin(right)
+def _with_slots(series: DataFrame, by: tuple[str, ...], *slots: _Slots) -> DataFrame:
+    """Statistics of each series and a map of indices per kind of slot, from one aggregate."""
+    means = {name: c for s in slots for name, c in s.means().items()}
+    stats = series_stats(series, by, more=means)
+    return stats.select(*[c for c in stats.columns if c not in means], *[s.indices() for s in slots])
 
 
 def pattern_frame(series: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Statistics plus ``weekly_pattern`` and ``monthly_pattern`` maps, per series."""
-    stats = series_stats(series, by)
-    weekly = _as_map(weekday_index(series, by), by, "weekday", "weekly_pattern")
-    monthly = _as_map(monthday_index(series, by), by, "day_of_month", "monthly_pattern")
-    stats = stats.withColumn("g", growth(stats, 14))
-    return _join(_join(stats, weekly, by), monthly, by)
+    weekly = _Slots("weekly_pattern", F.dayofweek("day"), range(1, 8))
+    monthly = _Slots("monthly_pattern", F.dayofmonth("day"), range(1, 32))
+    stats = _with_slots(series, by, weekly, monthly)
+    return stats.withColumn("g", growth(stats, 14))
+
+
+def _calendar(as_of: dt.date | Column) -> tuple[Column, Column, Column]:
+    """``as_of`` as a column, its weekday with Sunday as 0, and its day of month."""
+    day = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    return day, F.dayofweek(day) - 1, F.dayofmonth(day)
 
 
 def sales_patterns(series: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -171,7 +199,7 @@ def _steps(df: DataFrame, horizon: int) -> DataFrame:
 
 def sales_forecast(
     series: DataFrame,
-    as_of: dt.date,
+    as_of: dt.date | Column,
     horizon: int = 30,
     by: tuple[str, ...] = (),
     align: str = "reference",
@@ -190,17 +218,19 @@ def sales_forecast(
     ``as_of`` modulo 7 and 31 (the weekday one day behind its label);
     ``align='calendar'`` uses the forecast day's own weekday and day of month.
     ``keys`` lists every series wanted (for example every product), so a key
-    without history still gets its default forecast.
+    without history still gets its default forecast. ``as_of`` may be a column of
+    ``by``, so that series end on different days.
     """
     pat = pattern_frame(series, by)
     if keys is not None:
         pat = keys.select(*by).distinct().join(pat, list(by), "left") if by else pat
     steps = _steps(pat, horizon)
     h = F.col("h")
-    day = F.date_add(F.lit(as_of), h)
+    today, weekday, monthday = _calendar(as_of)
+    day = F.date_add(today, h)
     if align == "reference":
-        dw = F.pmod(F.lit(weekday_sunday0(as_of)) + h - 1, F.lit(7)) + 1
-        dm = F.pmod(F.lit(as_of.day) + h - 1, F.lit(31)) + 1
+        dw = F.pmod(weekday + h - 1, F.lit(7)) + 1
+        dm = F.pmod(monthday + h - 1, F.lit(31)) + 1
     elif align == "calendar":
         dw, dm = F.dayofweek(day), F.dayofmonth(day)
     else:
@@ -235,7 +265,7 @@ def positional_seasonality(series: DataFrame, by: tuple[str, ...] = (), periods:
         "slot", F.pmod(F.col("x"), F.col("period"))
     )
     per = _group(slots, by, "period", "slot").agg(F.avg("y").alias("_v"))
-    joined = _join(per, means, by)
+    joined = per.join(means, list(by)) if by else per.crossJoin(means)
     return joined.select(
         *by,
         F.col("period").cast("int").alias("period"),
@@ -245,7 +275,7 @@ def positional_seasonality(series: DataFrame, by: tuple[str, ...] = (), periods:
 
 
 def recursive_forecast(
-    series: DataFrame, as_of: dt.date, horizon: int = 30, by: tuple[str, ...] = (), seed: int | None = None
+    series: DataFrame, as_of: dt.date | Column, horizon: int = 30, by: tuple[str, ...] = (), seed: int | None = None
 ) -> DataFrame:
     """Forecast that feeds each step's value into the next.
 
@@ -256,19 +286,16 @@ def recursive_forecast(
     for a seeded ``u`` in -100..100, and a short series forecasts
     ``max(0, round(mean (0.7 + v / 100)))`` for a seeded ``v`` in 0..60.
     """
-    stats = series_stats(series, by).where(F.col("n") > 0)
-    pos = positional_seasonality(series, by)
-    p7 = _as_map(pos.where(F.col("period") == 7).withColumnRenamed("slot", "k7"), by, "k7", "p7")
-    p30 = _as_map(pos.where(F.col("period") == 30).withColumnRenamed("slot", "k30"), by, "k30", "p30")
-    fitted = _join(_join(stats, p7, by, "left"), p30, by, "left") if by else stats.crossJoin(p7).crossJoin(p30)
-    w, j = weekday_sunday0(as_of), as_of.day
+    slots = (_Slots("p7", F.pmod("x", F.lit(7)), range(7)), _Slots("p30", F.pmod("x", F.lit(30)), range(30)))
+    fitted = _with_slots(series, by, *slots).where(F.col("n") > 0)
+    today, w, j = _calendar(as_of)
     slope = F.col("slope")
 
     keys = [F.col(c) for c in by]
 
     def step(acc: Column, h: Column) -> Column:
-        s7 = F.coalesce(F.try_element_at(F.col("p7"), F.pmod(F.lit(w) + h - 1, F.lit(7))), F.lit(1.0))
-        s30 = F.coalesce(F.try_element_at(F.col("p30"), F.pmod(F.lit(j) + h - 1, F.lit(30))), F.lit(1.0))
+        s7 = F.coalesce(F.try_element_at(F.col("p7"), F.pmod(w + h - 1, F.lit(7))), F.lit(1.0))
+        s30 = F.coalesce(F.try_element_at(F.col("p30"), F.pmod(j + h - 1, F.lit(30))), F.lit(1.0))
         p = (F.element_at(acc, -1) + slope * h) * s7 * s30
         if seed is not None:
             p = p + p * F.col("cv") * seeded_uniform(seed, -100, 100, *keys, h) / F.lit(1000.0)
@@ -282,7 +309,7 @@ def recursive_forecast(
     if seed is not None:
         short = F.col("mean") * (F.lit(0.7) + seeded_uniform(seed, 0, 60, *keys, h) / F.lit(100.0))
     value = F.when(F.col("n") < 7, F.greatest(half_up(short), F.lit(0.0))).otherwise(half_up(F.col("_level")))
-    return out.select(*by, F.date_add(F.lit(as_of), h).alias("day"), h.alias("h"), value.alias("forecast"))
+    return out.select(*by, F.date_add(today, h).alias("day"), h.alias("h"), value.alias("forecast"))
 
 
 # Reference SQL over the shop tables for the default business date, 2024-06-30:

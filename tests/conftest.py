@@ -46,6 +46,8 @@ def normalise(value):
         return round(value, 6)
     if isinstance(value, decimal.Decimal):
         return value.normalize()
+    if isinstance(value, dict) and all(isinstance(k, str) for k in value):  # a struct, as DuckDB returns it
+        return tuple(normalise(v) for v in value.values())
     if isinstance(value, dict):
         return tuple(sorted((k, normalise(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tests.conftest import assert_same_rows
-from tillsight.operators import changes, charts, forecast, inventory, reports, sales, search
+from tillsight.operators import audit, baskets, changes, charts, documents, forecast, inventory, reports, sales, search
 from tillsight.plans import jobs
 from tillsight.streaming import live
 
@@ -84,6 +84,11 @@ CASES = {
     "product_sales_forecast": (jobs.product_sales_forecast, forecast.PRODUCT_SALES_FORECAST_SQL),
     "sales_patterns": (jobs.sales_patterns, forecast.SALES_PATTERNS_SQL),
     "cashier_sales_patterns": (jobs.cashier_sales_patterns, forecast.CASHIER_SALES_PATTERNS_SQL),
+    "dashboard_document": (jobs.dashboard_document, documents.DASHBOARD_DOCUMENT_SQL),
+    "sales_documents": (jobs.sales_documents, documents.SALES_DOCUMENTS_SQL),
+    "bought_together": (jobs.bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    "reconcile_sales": (jobs.reconcile_sales, audit.RECONCILE_SALES_SQL),
+    "undercharged_lines": (jobs.undercharged_lines, audit.UNDERCHARGED_LINES_SQL),
     "sales_forecast_timeline": (jobs.sales_forecast_timeline, charts.SALES_FORECAST_TIMELINE_SQL),
 }
 

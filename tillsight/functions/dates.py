@@ -60,6 +60,6 @@ def utc_trailing_window(c: str | Column, as_of: dt.date, days: int) -> Column:
     return (col >= utc_instant(lo)) & (col < utc_instant(hi))
 
 
-def weekday_sunday0(day: dt.date) -> int:
-    """Weekday with Sunday as 0 and Saturday as 6."""
-    return (day.weekday() + 1) % 7
+def utc_day(c: str | Column) -> Column:
+    """Calendar day of a ``timestamp`` in UTC, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c) if isinstance(c, str) else c) / 86400).cast("int"))

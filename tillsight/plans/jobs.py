@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight import schema as S
 from tillsight.functions.dates import as_date
+from tillsight.operators import audit, baskets
 from tillsight.operators import changes as ch
-from tillsight.operators import charts
+from tillsight.operators import charts, documents
 from tillsight.operators import forecast as fc
 from tillsight.operators import inventory as inv
-from tillsight.operators import reports
+from tillsight.operators import reports, rolling
 from tillsight.operators import sales
 from tillsight.operators import search
 from tillsight.operators.filters import ReportFilter
@@ -124,6 +125,10 @@ def inventory_forecast_all(spark, root, as_of=None):
     return inv.inventory_forecast(_t(spark, root), as_of_date(as_of), None)
 
 
+def dashboard_document(spark, root, as_of=None):
+    return documents.dashboard_document(_t(spark, root), as_of_date(as_of))
+
+
 def low_stock_chart(spark, root):
     return charts.low_stock_chart(_t(spark, root))
 
@@ -231,6 +236,12 @@ def cashier_sales_patterns(spark, root, as_of=None):
     return fc.sales_patterns(_history(spark, root, as_of, 90, ("user_id",)), by=("user_id",))
 
 
+def forecast_backtest(spark, root, today=None):
+    """Errors of the three sales forecasts by days ahead, over every day before ``today`` that allows a comparison."""
+    daily = _cut(sales.daily_counts(_t(spark, root).sale_headers))
+    return rolling.forecast_backtest(daily, as_of_date(today))
+
+
 # Sales lists, receipts and reports ---------------------------------------------
 
 
@@ -242,6 +253,22 @@ def sale_receipt(spark, root, sale_ids=None):
     return sales.sale_receipt(_t(spark, root), sale_ids)
 
 
+def sales_documents(spark, root):
+    return documents.sales_documents(_t(spark, root))
+
+
+def bought_together(spark, root, k=5):
+    return baskets.bought_together(_t(spark, root), k)
+
+
+def reconcile_sales(spark, root):
+    return audit.reconcile_sales(_t(spark, root))
+
+
+def undercharged_lines(spark, root, share=0.75):
+    return audit.undercharged_lines(_t(spark, root), share)
+
+
 def sales_containing_product(spark, root, product_id=3):
     return sales.sales_containing_product(_t(spark, root), product_id)
 

@@ -12,7 +12,7 @@ from tillsight.operators import audit, baskets, changes, charts, documents, fore
 from tillsight.plans import jobs
 from tillsight.streaming import live
 
-TABLES = ["staff", "inventory", "sale_headers", "sale_items", "sale_voids", "stock_movements",
+TABLES = ["staff", "inventory", "sale_headers", "sale_items", "sale_voids", "stock_movements", "stock_deliveries",
           "cart_lines", "product_changes", "user_changes"]
 
 CASES = {
@@ -75,6 +75,7 @@ CASES = {
     "live_daily_sales": (jobs.live_daily_sales, live.LIVE_DAILY_SALES_SQL),
     "live_dashboard_kpis": (jobs.live_dashboard_kpis, sales.DASHBOARD_KPIS_SQL),
     "live_sales_forecast": (jobs.live_sales_forecast, charts.SALES_FORECAST_TIMELINE_SQL),
+    "live_restocking": (jobs.live_restocking, live.LIVE_RESTOCKING_SQL),
     "live_stock_alerts": (jobs.live_stock_alerts, live.LIVE_STOCK_ALERTS_SQL),
     "live_product_rankings": (jobs.live_product_rankings, live.LIVE_PRODUCT_RANKINGS_SQL),
     "ingest_stock_movements": (jobs.ingest_stock_movements, live.INGEST_STOCK_MOVEMENTS_SQL),

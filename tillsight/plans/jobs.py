@@ -522,3 +522,10 @@ def live_stock_alerts(spark, root, as_of=None):
 def live_sales_forecast(spark, root, as_of=None):
     return live.run_sales_forecast(spark, root, store.run_folder(spark, "live_sales_forecast"), as_of_date(as_of))
 
+
+def live_day_rollover(spark, root):
+    return live.run_day_rollover(spark, root, store.run_folder(spark, "live_day_rollover"))
+
+
+def live_restocking(spark, root):
+    return live.run_restocking(spark, root, store.run_folder(spark, "live_restocking"))

@@ -72,6 +72,16 @@ STOCK_MOVEMENTS = T.StructType(
     ]
 )
 
+STOCK_DELIVERIES = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 CART_LINES = T.StructType(
     [
         T.StructField("cart_id", T.LongType()),
@@ -120,6 +130,7 @@ SHOP_TABLES = {
 FEEDS = {
     "sale_voids": SALE_VOIDS,
     "stock_movements": STOCK_MOVEMENTS,
+    "stock_deliveries": STOCK_DELIVERIES,
     "cart_lines": CART_LINES,
     "product_changes": PRODUCT_CHANGES,
     "user_changes": USER_CHANGES,

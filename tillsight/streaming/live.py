@@ -6,10 +6,14 @@ in update mode and write only the changed rows per refresh
 (:class:`ChangelogSink`; readers take each key's newest row); views that need
 the whole state at once (rankings, the headline figures, the forecast) run
 in complete mode (:class:`SnapshotSink`; readers take the newest snapshot).
-Either way a batch goes to partition ``batch_id=N`` with dynamic partition
-overwrite, so a re-executed batch rewrites the same partition (idempotent). The checkpoint holds source offsets
+Either way a batch overwrites one of a fixed number of partitions in turn: a
+re-executed batch rewrites its own (idempotent), and output that newer
+batches replaced is overwritten, so storage stays bounded. The checkpoint holds source offsets
 and state, so a stopped query resumes without loss or double counting.
 
+Views that depend on the date take it from an ``as_of`` given at the start, or with
+``as_of=None`` anew at each refresh: the day of the newest sale so far.
+
 Sale headers arrive in file order with some sales keyed in days late; no
 watermark is used, so a late sale still lands on its own day (the state is
 one row per day). Stock movements are de-duplicated on ``movement_id``
@@ -35,8 +39,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight import schema as S
-from tillsight.functions.dates import day_range, utc_trailing_window
-from tillsight.operators import charts
+from tillsight.functions.dates import utc_trailing_window
+from tillsight.operators import charts, rolling
 from tillsight.sources.tables import read_table, table_path
 
 REFRESH = {"processingTime": "30 seconds"}
@@ -63,7 +67,12 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 
 class SnapshotSink:
-    """``foreachBatch`` sink writing each batch's result as one snapshot partition."""
+    """``foreachBatch`` sink writing each batch's result as a whole, in turn to one of two slots.
+
+    The previous snapshot stays readable while the next is written over the one before it.
+    """
+
+    slots = 2
 
     def __init__(self, folder: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
         self.folder = folder.rstrip("/")
@@ -74,45 +83,66 @@ class SnapshotSink:
         return f"{self.folder}/snapshots"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = self.transform(batch, batch_id) if self.transform else batch
+        if self.transform is None:
+            return self._write(batch, batch_id)
+        held = batch.persist()  # a view may read the state's rows more than once
+        self._write(self.transform(held, batch_id), batch_id)
+        held.unpersist()
+
+    def _write(self, out: DataFrame, batch_id: int) -> None:
+        marks = {"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % self.slots)}
         (
-            out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            out.withColumns(marks)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("slot")
             .parquet(self.path)
         )
 
 
 class ChangelogSink(SnapshotSink):
-    """``foreachBatch`` sink for update mode: each batch's changed rows as one partition.
+    """``foreachBatch`` sink for update mode: each batch's changed rows, in turn to one of ``2 * keep`` slots.
 
     Readers take, per key, the row of the newest batch (:func:`latest_rows`).
-    Only keys whose state changed are written per refresh.
+    Only keys whose state changed are written per refresh. Every ``keep``
+    batches the newest row of every key is written again, before the slots that
+    hold older ones are reused.
     """
 
-    def __init__(self, folder: str, keys: list[str], transform: Callable[[DataFrame, int], DataFrame] | None = None):
+    def __init__(self, folder: str, keys: list[str], transform: Callable[[DataFrame, int], DataFrame] | None = None, keep: int = 100):
         super().__init__(folder, transform)
         self.keys = keys
+        self.keep = keep
+        self.slots = 2 * keep
 
     @property
     def path(self) -> str:
         return f"{self.folder}/changes"
 
+    def _write(self, out: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % self.keep == 0:
+            older = out.sparkSession.read.parquet(self.path).where(F.col("batch_id") < batch_id).drop("slot")
+            both = older.unionByName(out.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            out = _newest(both, self.keys)
+        super()._write(out, batch_id)
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the newest batch of a changelog table."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in (*keys, "batch_id", "slot")]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Per key, the row written by the newest batch of a changelog table."""
+    return _newest(spark.read.parquet(path), keys)
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest snapshot partition of a snapshot table."""
+    """The newest snapshot of a snapshot table."""
     snaps = spark.read.parquet(path)
     newest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(F.broadcast(newest), "batch_id").drop("batch_id")
+    return snaps.join(F.broadcast(newest), "batch_id").drop("batch_id", "slot")
 
 
 def _start(agg: DataFrame, sink: SnapshotSink, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
@@ -167,40 +197,38 @@ def run_daily_sales(spark: SparkSession, root: str, folder: str, max_files_per_t
 # Dashboard figures -----------------------------------------------------------------
 
 
-def kpi_state(headers: DataFrame, as_of: dt.date) -> DataFrame:
-    today = day_range("sale_date", as_of, as_of)
-    return headers.agg(
-        F.count_if(today).alias("today_sales"),
-        F.sum(F.when(today, F.col("total_amount"))).alias("_today"),
-        F.sum("total_amount").alias("_total"),
-    )
+def _newest_day(daily: DataFrame) -> dt.date | None:
+    """The day of the newest sale so far, one value from the totals per day."""
+    return daily.agg(F.max("day")).first()[0]
 
 
-def kpi_view(state: DataFrame, inventory: DataFrame) -> DataFrame:
+def kpi_view(daily: DataFrame, inventory: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """The headline figures from the totals per day."""
+    today = F.col("day") == F.lit(as_of or _newest_day(daily)).cast("date")
     stock = inventory.agg(
         F.count_if(F.col("quantity") < 10).alias("low_stock"), F.count(F.lit(1)).alias("total_products")
     )
-    return state.crossJoin(stock).select(
-        F.coalesce(F.col("today_sales"), F.lit(0)).cast("bigint").alias("today_sales"),
-        F.coalesce(F.col("_today"), F.lit(0)).cast(S.MONEY_SUM).alias("today_revenue"),
-        F.coalesce(F.col("_total"), F.lit(0)).cast(S.MONEY_SUM).alias("total_revenue"),
-        "low_stock",
-        "total_products",
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(S.MONEY_SUM)
+    figures = daily.agg(
+        F.coalesce(F.sum(F.when(today, F.col("sales_count"))), F.lit(0)).cast("bigint").alias("today_sales"),
+        money(F.when(today, F.col("revenue"))).alias("today_revenue"),
+        money("revenue").alias("total_revenue"),
     )
+    return figures.crossJoin(stock)
 
 
-def start_dashboard_kpis(headers: DataFrame, inventory: DataFrame, folder: str, as_of: dt.date,
+def start_dashboard_kpis(headers: DataFrame, inventory: DataFrame, folder: str, as_of: dt.date | None = None,
                          trigger: dict = REFRESH) -> tuple[StreamingQuery, SnapshotSink]:
     """Keep the dashboard figures current; inventory is read as a snapshot per batch."""
-    sink = SnapshotSink(folder, lambda batch, _id: kpi_view(batch, inventory))
-    return _start(kpi_state(headers, as_of), sink, f"{folder}/checkpoint", trigger, "live_dashboard_kpis"), sink
+    sink = SnapshotSink(folder, lambda batch, _id: kpi_view(batch, inventory, as_of))
+    return _start(daily_sales_state(headers), sink, f"{folder}/checkpoint", trigger, "live_dashboard_kpis"), sink
 
 
 def run_dashboard_kpis(spark, root, folder, as_of, max_files_per_trigger=None):
     stream = stream_table(spark, root, "sale_headers", max_files_per_trigger)
     inventory = read_table(spark, root, "inventory")
     query, sink = start_dashboard_kpis(stream, inventory, folder, as_of, DRAIN)
-    empty = kpi_state(spark.createDataFrame([], S.SALE_HEADERS), as_of)
+    empty = daily_sales_state(spark.createDataFrame([], S.SALE_HEADERS))
     return _drain(spark, query, sink, empty)
 
 
@@ -225,7 +253,7 @@ def start_ingest(movements: DataFrame, folder: str, trigger: dict = REFRESH) ->
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("_valid", F.coalesce(valid_movement(), F.lit(False))).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
-        )
+        ).persist()
         for path, keep in ((landed, F.col("_valid")), (quarantine, ~F.col("_valid"))):
             (
                 tagged.where(keep)
@@ -235,6 +263,7 @@ def start_ingest(movements: DataFrame, folder: str, trigger: dict = REFRESH) ->
                 .partitionBy("batch_id")
                 .parquet(path)
             )
+        tagged.unpersist()
 
     return (
         unique.writeStream.outputMode("append")
@@ -342,23 +371,109 @@ def run_stock_alerts(spark, root, folder, as_of, max_files_per_trigger=None):
 # Forecast -------------------------------------------------------------------------
 
 
-def day_count_state(headers: DataFrame) -> DataFrame:
-    return headers.groupBy(F.to_date("sale_date").alias("day")).agg(F.count(F.lit(1)).alias("sales_count"))
+def start_sales_forecast(headers, folder, as_of: dt.date | None = None, trigger: dict = REFRESH):
+    """Refit the forecast timeline after every micro-batch from the per-day counts."""
 
+    def view(daily: DataFrame, _id: int) -> DataFrame:
+        return charts.timeline_from_daily(daily.select("day", "sales_count"), as_of or _newest_day(daily))
 
-def start_sales_forecast(headers, folder, as_of, trigger: dict = REFRESH):
-    """Refit the forecast timeline after every micro-batch from the per-day counts."""
-    sink = SnapshotSink(folder, lambda batch, _id: charts.timeline_from_daily(batch, as_of))
-    return _start(day_count_state(headers), sink, f"{folder}/checkpoint", trigger, "live_sales_forecast"), sink
+    sink = SnapshotSink(folder, view)
+    return _start(daily_sales_state(headers), sink, f"{folder}/checkpoint", trigger, "live_sales_forecast"), sink
 
 
 def run_sales_forecast(spark, root, folder, as_of, max_files_per_trigger=None):
     stream = stream_table(spark, root, "sale_headers", max_files_per_trigger)
     query, sink = start_sales_forecast(stream, folder, as_of, DRAIN)
-    empty = day_count_state(spark.createDataFrame([], S.SALE_HEADERS))
+    empty = daily_sales_state(spark.createDataFrame([], S.SALE_HEADERS))
+    return _drain(spark, query, sink, empty)
+
+
+# Day by day ------------------------------------------------------------------------
+
+
+def start_day_rollover(headers: DataFrame, folder: str, trigger: dict = REFRESH) -> tuple[StreamingQuery, SnapshotSink]:
+    """Keep every day's figures and next-day forecast current as sales stream in.
+
+    No date is fixed at the start: a day begins with its first sale. A sale keyed in late
+    counts on its own day, and since each refresh derives all windows from the totals per day, it corrects
+    every later day that looks back on it.
+    """
+    sink = SnapshotSink(folder, lambda daily, _id: rolling.day_figures(daily))
+    return _start(daily_sales_state(headers), sink, f"{folder}/checkpoint", trigger, "live_day_rollover"), sink
+
+
+def run_day_rollover(spark, root, folder, max_files_per_trigger=None) -> DataFrame:
+    stream = stream_table(spark, root, "sale_headers", max_files_per_trigger)
+    query, sink = start_day_rollover(stream, folder, DRAIN)
+    empty = daily_sales_state(spark.createDataFrame([], S.SALE_HEADERS))
     return _drain(spark, query, sink, empty)
 
 
+# Restocking --------------------------------------------------------------------------
+
+
+def restocking_state(movements: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Units sold and received per product, each movement and delivery once, however the feeds interleave."""
+    nothing = F.lit(0).cast("int")
+    sold = movements.select(F.lit("sold").alias("feed"), F.col("movement_id").alias("id"), "product_id", F.col("quantity").alias("sold"), nothing.alias("received"))
+    received = deliveries.select(F.lit("received").alias("feed"), F.col("delivery_id").alias("id"), "product_id", nothing.alias("sold"), F.col("quantity").alias("received"))
+    return sold.unionByName(received).dropDuplicates(["feed", "id"]).groupBy("product_id").agg(
+        F.sum("sold").cast("bigint").alias("units_sold"), F.sum("received").cast("bigint").alias("units_received")
+    )
+
+
+def restocking_view(totals: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every product's stock after all that was sold and received so far, with a low-stock flag."""
+    none = F.lit(0).cast("bigint")
+    opening = inventory.select("product_id", "name", F.col("quantity").alias("opening_quantity"))
+    moved = opening.join(totals, "product_id", "left").withColumns(
+        {c: F.coalesce(c, none) for c in ("units_sold", "units_received")}
+    )
+    stock = F.col("opening_quantity") - F.col("units_sold") + F.col("units_received")
+    return moved.withColumn("stock", stock.cast("bigint")).withColumn("is_low", F.col("stock") < 10)
+
+
+def start_restocking(movements: DataFrame, deliveries: DataFrame, inventory: DataFrame, folder: str,
+                     trigger: dict = REFRESH) -> tuple[list[StreamingQuery], ChangelogSink]:
+    """Keep stock current from sales and deliveries, and set aside deliveries of unknown products.
+
+    One query holds the totals per product, a second appends each delivery of a product outside ``inventory``
+    to the table ``quarantine``, as delivered and once per id. Read the stock with
+    ``restocking_view(latest_rows(...), inventory)``.
+    """
+    sink = ChangelogSink(f"{folder}/stock", ["product_id"])
+    totals = _start(restocking_state(movements, deliveries), sink, f"{folder}/stock/checkpoint", trigger, "live_restocking")
+    unknown = deliveries.dropDuplicates(["delivery_id"]).join(inventory.select("product_id"), "product_id", "left_anti")
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.select(*S.STOCK_DELIVERIES.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{folder}/quarantine")
+        )
+
+    quarantine = (
+        unknown.writeStream.outputMode("append")
+        .foreachBatch(set_aside)
+        .option("checkpointLocation", f"{folder}/quarantine_checkpoint")
+        .queryName("restocking_quarantine")
+        .trigger(**trigger)
+        .start()
+    )
+    return [totals, quarantine], sink
+
+
+def run_restocking(spark, root, folder, max_files_per_trigger=None) -> DataFrame:
+    feeds = [stream_table(spark, root, name, max_files_per_trigger) for name in ("stock_movements", "stock_deliveries")]
+    inventory = read_table(spark, root, "inventory")
+    (totals, quarantine), sink = start_restocking(*feeds, inventory, folder, DRAIN)
+    quarantine.awaitTermination()
+    empty = restocking_state(*[spark.createDataFrame([], S.ALL_TABLES[name]) for name in ("stock_movements", "stock_deliveries")])
+    return restocking_view(_drain(spark, totals, sink, empty), inventory)
+
+
 # Reference SQL for the drained views over the whole tables (business date
 # 2024-06-30; movement times are UTC instants).
 
@@ -404,3 +519,13 @@ WITH m AS (
 )
 SELECT metric, CAST(position AS INTEGER) AS position, product_id, name, value FROM ranked WHERE position <= 5
 """
+
+LIVE_RESTOCKING_SQL = """
+WITH s AS (SELECT product_id, sum(quantity) AS n FROM (SELECT DISTINCT movement_id, product_id, quantity FROM stock_movements) GROUP BY 1),
+r AS (SELECT product_id, sum(quantity) AS n FROM (SELECT DISTINCT delivery_id, product_id, quantity FROM stock_deliveries) GROUP BY 1),
+t AS (SELECT p.product_id, p.name, p.quantity AS opening_quantity, CAST(coalesce(s.n, 0) AS BIGINT) AS units_sold,
+             CAST(coalesce(r.n, 0) AS BIGINT) AS units_received
+      FROM inventory p LEFT JOIN s USING (product_id) LEFT JOIN r USING (product_id))
+SELECT *, CAST(opening_quantity - units_sold + units_received AS BIGINT) AS stock,
+       opening_quantity - units_sold + units_received < 10 AS is_low FROM t
+"""

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +34,15 @@ STAFF_COLUMNS = ["user_id", "username", "name", "role"]
 class ChangeResult:
     """Status rows of a batch and the table snapshots after it.
 
+    ``refusals`` says why requests had no effect (``key, reason``), where the status alone does not.
+
     Snapshots are projected onto their declared schemas (a join moves its
     key column first, so the order is restored here).
     """
 
     result: DataFrame
     tables: dict[str, DataFrame]
+    refusals: DataFrame | None = None
 
     def __post_init__(self):
         self.tables = {name: conform(df, S.SHOP_TABLES[name], name) for name, df in self.tables.items()}
@@ -67,7 +72,9 @@ def _valid():
 
 
 def _too_large():
-    return F.col("product_id").isNull() | F.col("quantity").isNull() | F.col("subtotal").isNull()
+    """A number does not fit its column, in a line that isn't invalid anyway."""
+    invalid = F.coalesce((F.col("product_id") <= 0) | (F.col("quantity") <= 0), F.lit(False))
+    return ~invalid & (F.col("product_id").isNull() | F.col("quantity").isNull() | F.col("subtotal").isNull())
 
 
 def validate_cart_lines(cart_lines: DataFrame) -> DataFrame:
@@ -172,9 +179,10 @@ def post_sales(
         F.count_if(_too_large()).alias("_too_large"),
     )
     staff = t.staff.select("user_id", F.lit(True).alias("_cashier"))
+    too_large = (F.col("_too_large") > 0) | F.col("_total").try_cast(MONEY).isNull() & (F.col("line_count") > 0)
     carts = carts.join(staff, "user_id", "left").withColumn(
         "status",
-        F.when((F.col("_too_large") > 0) | F.col("_total").try_cast(MONEY).isNull() & (F.col("line_count") > 0), F.lit("rejected"))
+        F.when(too_large, F.lit("rejected"))
         .when(F.col("line_count") == 0, F.lit("empty"))
         .when(F.col("_cashier").isNull() | (F.col("_unknown") > 0), F.lit("rejected"))
         .otherwise(F.lit("posted")),
@@ -197,22 +205,35 @@ def post_sales(
     result = carts.join(posted.select("cart_id", "sale_id", "total_amount"), "cart_id", "left").select(
         "cart_id", "status", "sale_id", "total_amount", "line_count"
     )
-    return ChangeResult(result, {"sale_headers": headers, "sale_items": items, "inventory": inventory})
+    reason = (
+        F.when(F.col("status") == "empty", F.lit("no valid line"))
+        .when(too_large, F.lit("a number is too large"))
+        .when(F.col("_cashier").isNull(), F.lit("unknown cashier"))
+        .otherwise(F.lit("unknown product"))
+    )
+    refusals = carts.where(F.col("status") != "posted").select(F.col("cart_id").alias("key"), reason.alias("reason"))
+    return ChangeResult(result, {"sale_headers": headers, "sale_items": items, "inventory": inventory}, refusals)
 
 
-def void_sales(t: ShopTables, requests: DataFrame) -> ChangeResult:
-    """Void each distinct requested sale once: restore stock, drop lines and header."""
-    asked = requests.select("sale_id").where(F.col("sale_id").isNotNull()).distinct()
-    known = asked.join(t.sale_headers.select("sale_id"), "sale_id", "left_semi")
+def void_sales(
+    t: ShopTables, requests: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> ChangeResult:
+    """Void each distinct requested sale once: restore stock, drop lines and header.
+
+    ``materialize`` is applied to the requested ids and to the lines to remove, which every output reuses.
+    """
+    keep = materialize or (lambda df: df)
+    headers = t.sale_headers.select("sale_id", F.lit(True).alias("_known")).dropDuplicates(["sale_id"])
+    asked = keep(requests.select("sale_id").where(F.col("sale_id").isNotNull()).distinct().join(headers, "sale_id", "left"))
+    known = asked.where("_known").select("sale_id")
     lines = t.sale_items.join(known, "sale_id", "left_semi")
-    stocked = lines.join(t.inventory.select("product_id", F.lit(True).alias("_stocked")), "product_id", "left")
+    stocked = keep(lines.join(t.inventory.select("product_id", F.lit(True).alias("_stocked")), "product_id", "left"))
     per_sale = stocked.groupBy("sale_id").agg(
         F.count(F.lit(1)).alias("lines_removed"),
         F.coalesce(F.sum(F.when(F.col("_stocked"), F.col("quantity"))), F.lit(0)).cast("bigint").alias("units_restored"),
     )
     result = (
-        asked.join(known.withColumn("_known", F.lit(True)), "sale_id", "left")
-        .join(per_sale, "sale_id", "left")
+        asked.join(per_sale, "sale_id", "left")
         .select(
             "sale_id",
             F.when(F.col("_known"), F.lit("voided")).otherwise(F.lit("unknown")).alias("status"),
@@ -222,7 +243,7 @@ def void_sales(t: ShopTables, requests: DataFrame) -> ChangeResult:
     )
     headers = t.sale_headers.join(known, "sale_id", "left_anti")
     items = t.sale_items.join(known, "sale_id", "left_anti")
-    inventory = restock(t.inventory, lines.select("product_id", (-F.col("quantity")).alias("units")))
+    inventory = restock(t.inventory, stocked.select("product_id", (-F.col("quantity")).alias("units")))
     return ChangeResult(result, {"sale_headers": headers, "sale_items": items, "inventory": inventory})
 
 
@@ -470,39 +491,50 @@ def check_constraints(t: ShopTables) -> DataFrame:
     """Every violation of the schema's rules and the forms' minimums.
 
     One row per (table_name, rule, key); the key is the offending row's first
-    column. Clean tables give no rows.
+    column. Clean tables give no rows. Each table is read once for all rules on its rows, and
+    once to count its keys; the counts also tell which references exist.
     """
-    out: list[DataFrame] = []
-
-    def add(df: DataFrame, table: str, rule: str, key: str):
-        out.append(df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(key).cast("bigint").alias("key")))
-
-    tables = {"staff": (t.staff, "user_id"), "inventory": (t.inventory, "product_id"),
-              "sale_headers": (t.sale_headers, "sale_id"), "sale_items": (t.sale_items, "sale_item_id")}
-    nullable = {("inventory", "name"), ("inventory", "description")}
-    for name, (df, key) in tables.items():
-        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col(key).isNull() | (F.col("_n") > 1))
-        add(repeated, name, "primary_key", key)
-        required = [c for c in df.columns if (name, c) not in nullable]
-        any_null = F.lit(False)
-        for c in required:
-            any_null = any_null | F.col(c).isNull()
-        add(df.where(any_null), name, "not_null", key)
-    staff, inv, hdr, items = t.staff, t.inventory, t.sale_headers, t.sale_items
-    shared = staff.groupBy(F.lower("username").alias("_u")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    add(staff.withColumn("_u", F.lower("username")).join(shared, "_u", "left_semi"), "staff", "unique_username", "user_id")
-    add(staff.where(F.col("role").isNotNull() & ~F.col("role").isin("Admin", "Cashier")), "staff", "role_domain", "user_id")
-    add(staff.where((F.length("username") > 100) | (F.length("name") > 100)), "staff", "max_length", "user_id")
-    add(inv.where(F.length("name") > 100), "inventory", "max_length", "product_id")
-    add(hdr.join(staff.select("user_id"), "user_id", "left_anti"), "sale_headers", "fk_user", "sale_id")
-    add(items.join(hdr.select("sale_id"), "sale_id", "left_anti"), "sale_items", "fk_sale", "sale_item_id")
-    add(items.join(inv.select("product_id"), "product_id", "left_anti"), "sale_items", "fk_product", "sale_item_id")
-    add(inv.where(F.col("price") < 0), "inventory", "min_price", "product_id")
-    add(inv.where(F.col("quantity") < 0), "inventory", "min_stock", "product_id")
-    add(items.where(F.col("quantity") < 1), "sale_items", "min_line_quantity", "sale_item_id")
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
+    keys = {name: table.columns[0] for name, table in ((n, t.table(n)) for n in S.SHOP_TABLES)}
+    counts = {name: t.table(name).groupBy(key).agg(F.count(F.lit(1)).alias("_n")) for name, key in keys.items()}
+
+    def referring(df: DataFrame, column: str, parent: str) -> DataFrame:
+        known = counts[parent].select(F.col(keys[parent]).alias(column), F.lit(True).alias(f"_has_{parent}"))
+        return df.join(known, column, "left")
+
+    usernames = t.staff.groupBy(F.lower("username").alias("_u")).agg(F.count(F.lit(1)).alias("_same"))
+    tables = {
+        "staff": t.staff.withColumn("_u", F.lower("username")).join(usernames, "_u", "left"),
+        "inventory": t.inventory,
+        "sale_headers": referring(t.sale_headers, "user_id", "staff"),
+        "sale_items": referring(referring(t.sale_items, "product_id", "inventory"), "sale_id", "sale_headers"),
+    }
+    rules = {
+        "staff": {
+            "unique_username": F.col("_same") > 1,
+            "role_domain": ~F.col("role").isin(*S.ROLES),
+            "max_length": (F.length("username") > 100) | (F.length("name") > 100),
+        },
+        "inventory": {
+            "max_length": F.length("name") > 100,
+            "min_price": F.col("price") < 0,
+            "min_stock": F.col("quantity") < 0,
+        },
+        "sale_headers": {"fk_user": F.col("_has_staff").isNull()},
+        "sale_items": {
+            "fk_sale": F.col("_has_sale_headers").isNull(),
+            "fk_product": F.col("_has_inventory").isNull(),
+            "min_line_quantity": F.col("quantity") < 1,
+        },
+    }
+    result = None
+    for name, df in tables.items():
+        required = [F.col(c).isNull() for c in t.table(name).columns if (name, c) not in {("inventory", "name"), ("inventory", "description")}]
+        broken = rules[name] | {"not_null": reduce(or_, required)}
+        found = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in broken.items()]), lambda x: x.isNotNull())
+        rows = df.select(F.explode(found).alias("rule"), F.col(keys[name]).alias("key"))
+        repeated = counts[name].where(F.col(keys[name]).isNull() | (F.col("_n") > 1)).select(F.lit("primary_key").alias("rule"), F.col(keys[name]).alias("key"))
+        part = rows.unionByName(repeated).select(F.lit(name).alias("table_name"), "rule", F.col("key").cast("bigint"))
+        result = part if result is None else result.unionByName(part)
     return result.distinct()
 
 

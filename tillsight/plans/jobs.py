@@ -21,7 +21,7 @@ from tillsight import schema as S
 from tillsight.functions.dates import as_date
 from tillsight.operators import audit, baskets
 from tillsight.operators import changes as ch
-from tillsight.operators import charts, documents
+from tillsight.operators import charts, closing, documents
 from tillsight.operators import forecast as fc
 from tillsight.operators import inventory as inv
 from tillsight.operators import reports, rolling
@@ -429,7 +429,7 @@ def post_sales(spark, root):
 
 
 def void_sales(spark, root):
-    result = ch.void_sales(_t(spark, root), read_table(spark, root, "sale_voids"))
+    result = ch.void_sales(_t(spark, root), read_table(spark, root, "sale_voids"), materialize=_cut)
     return _write_change(spark, "void_sales", result)
 
 
@@ -470,6 +470,20 @@ def delete_users(spark, root):
     return _write_change(spark, "delete_users", ch.delete_users(_t(spark, root), read_table(spark, root, "user_changes")))
 
 
+def close_day(spark, root, target=None):
+    """Apply all waiting changes and publish the four new tables together; the balance of each table before and after.
+
+    Readers find the tables in ``store.published_folder(spark, target)``, with the requests that had no effect in ``problems``.
+    """
+    target, before = target or store.run_folder(spark, "close_day"), _t(spark, root)
+    feeds = [read_table(spark, root, name) for name in ("sale_voids", "cart_lines", "product_changes", "user_changes")]
+    after, problems = closing.close_day(before, *feeds, materialize=_cut)
+    folder = store.publish_together(spark, target, {name: after.table(name) for name in S.SHOP_TABLES} | {"problems": problems})
+    return closing.balance(before, "before").join(closing.balance(_t(spark, folder), "after"), "table_name").select(
+        "table_name", "rows_before", "rows_after", "amount_before", "amount_after"
+    )
+
+
 def check_constraints(spark, root):
     return ch.check_constraints(_t(spark, root))
 

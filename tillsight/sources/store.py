@@ -107,6 +107,35 @@ def publish_tables(
     return counts
 
 
+VERSION = "version bigint, folder string"
+
+
+def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Write ``tables`` as the next version under ``root``: readers see all of them or none.
+
+    The tables go to a folder of their own. Only when all are written, one row in the list of versions puts that
+    folder in force, so a failure on the way leaves the version before in force. Returns the folder.
+    """
+    folder = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        write_table(df, folder, name)
+    version = (_newest_version(spark, root) or (0, None))[0] + 1
+    spark.createDataFrame([(version, folder)], VERSION).coalesce(1).write.mode("append").parquet(table_path(root, "published"))
+    return folder
+
+
+def _newest_version(spark: SparkSession, root: str):
+    if not table_exists(spark, root, "published"):
+        return None
+    return spark.read.schema(VERSION).parquet(table_path(root, "published")).orderBy(F.desc("version"), "folder").first()
+
+
+def published_folder(spark: SparkSession, root: str) -> str | None:
+    """The folder of the version in force under ``root``, or None."""
+    newest = _newest_version(spark, root)
+    return newest and newest[1]
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     try:
         spark.read.parquet(table_path(root, name)).schema

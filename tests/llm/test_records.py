@@ -69,5 +69,6 @@ def test_token_totals_follow_changes_and_ignore_repeated_batches(spark):
     revised = count([(1, "a", "en", "longer")])
     for _ in range(2):
         commit_batch(signed_counts(first.where("doc_id in (1, 4)"), revised), work, 1)
+    commit_batch(signed_counts(None, first), work, 1)  # other content under a number that is taken
     got = {(r.source, r.lang, r.version): (r.docs, r.tokens) for r in totals(spark, work).collect()}
     assert got == {("a", "en", "v1"): (2, 906), (None, None, "v1"): (1, 0)}

@@ -183,7 +183,9 @@ def remove_repeats(docs: DataFrame, length: int = 35, shard: int = 300_000) -> D
     unchanged. A window is ``length`` consecutive words of one document; it is repeated if the same words start
     anywhere else, in the same document too. All places of a repeated passage are removed. Texts under ``length`` words stay whole; null and
     empty ones have no words. Rows that repeat a doc_id, or lack one, are documents of their own. shard: words in one index, which bounds a
-    task's memory.
+    task's memory. length is at most 67, as a long marks the windows of a piece.
     """
+    if length >= _MOST + _ANCHOR:
+        raise ValueError(f"windows have under {_MOST + _ANCHOR} words, not {length}")
     found = find_repeats(docs.select(F.col("doc_id").cast("long"), "text"), length, shard)
     return found.select("row.doc_id", "n_words", "n_removed", "kept")

@@ -9,11 +9,13 @@ the same batch again, after a failure or by mistake, changes nothing.
 from __future__ import annotations
 
 import base64
+import time
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import tiktoken
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,14 +73,26 @@ def signed_counts(removed: DataFrame | None, added: DataFrame | None) -> DataFra
     return sides[0] if len(sides) == 1 else sides[0].unionByName(sides[1])
 
 
+def _deltas(spark: SparkSession, folder: str) -> DataFrame:
+    try:
+        return spark.read.schema(_DELTA).parquet(f"{folder}/deltas")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _DELTA)
+
+
 def commit_batch(changes: DataFrame, folder: str, batch: int) -> None:
-    """Add a batch's delta to the rollup in ``folder``.
+    """Add a batch's delta to the rollup in ``folder``, unless it has one: the first complete commit of a batch counts.
 
-    A delta has a row for each group, in one file, which appears whole or not at all. Every attempt
-    writes a file of its own, and readers take one attempt of each batch.
+    A delta has a row for each group, in one file, which appears whole or not at all. Attempts that run at the same time
+    write a file each, named by when they began, and readers take the earliest.
     """
+    if not _deltas(changes.sparkSession, folder).where(F.col("batch") == batch).isEmpty():
+        return
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     delta = changes.groupBy(*GROUP).agg(F.sum("sign").alias("docs"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-    rows = delta.select(F.lit(batch).cast("long").alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), *GROUP, "docs", "tokens")
+    rows = delta.select(F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt"), *GROUP, "docs", "tokens")
     rows.coalesce(1).write.mode("append").parquet(f"{folder}/deltas")
 
 
@@ -87,7 +101,7 @@ def totals(spark: SparkSession, folder: str) -> DataFrame:
 
     Groups that all documents have left are gone. A null source or language is a group of its own.
     """
-    deltas = spark.read.schema(_DELTA).parquet(f"{folder}/deltas")
+    deltas = _deltas(spark, folder)
     chosen = deltas.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     summed = deltas.join(chosen, ["batch", "attempt"]).groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
     return summed.where((F.col("docs") != 0) | (F.col("tokens") != 0))

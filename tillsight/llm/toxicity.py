@@ -218,8 +218,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 25_000)
     total are learned from labelled documents that aren't held out; without any toxic ones, INSULTS and a total of 1 stand in. A null or
     empty text scores 0. per_label: about how many labelled texts of each kind insults are learned from, whatever the size of docs.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     insults = dict.fromkeys(_hashes(INSULTS), 1.0) | learn_insults(*_training(docs, labels, per_label))
-    scored = cut_lineage(_totals(docs.withColumn("doc_id", F.col("doc_id").cast("long")), insults, "doc_id"))
+    scored = cut_lineage(_totals(docs, insults, "doc_id"))
     known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id").alias("_id"), "toxic")
     totals = scored.where(~held_out()).join(known, F.col("doc_id") == F.col("_id"))
     middle = _dividing_total(totals) if totals.where("toxic = 1").limit(1).count() else 1.0

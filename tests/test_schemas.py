@@ -92,6 +92,15 @@ EXPECTED = {
     'update_products': 'product_id bigint, seq bigint, status string, name string, description string, price decimal(10,2), quantity int',
     'update_users': 'user_id bigint, seq bigint, status string, username string, name string, role string',
     'validate_cart_lines': 'cart_id bigint, line_no int, user_id bigint, sale_date timestamp_ntz, product_id bigint, quantity int, subtotal decimal(10,2)',
+    'bought_together': 'product_id bigint, position int, other_id bigint, other_name string, sales_together bigint, share double',
+    'close_day': 'table_name string, rows_before bigint, rows_after bigint, amount_before decimal(38,2), amount_after decimal(38,2)',
+    'dashboard_document': 'today_sales bigint, today_revenue string, total_revenue string, low_stock bigint, total_products bigint, recent_sales array<struct<sale_id:bigint,cashier:string,date_text:string,total_text:string>>, low_stock_products array<struct<product_id:bigint,name:string,price_text:string,quantity:int>>',
+    'forecast_backtest': 'method string, h int, origins bigint, mean_absolute_error double',
+    'live_day_rollover': 'day date, today_sales bigint, today_revenue decimal(20,2), sales_30 bigint, revenue_30 decimal(20,2), next_forecast bigint',
+    'live_restocking': 'product_id bigint, name string, opening_quantity int, units_sold bigint, units_received bigint, stock bigint, is_low boolean',
+    'reconcile_sales': 'sale_id bigint, status string, sale_date timestamp_ntz, total_amount decimal(10,2), line_count bigint, line_total decimal(20,2), difference decimal(20,2)',
+    'sales_documents': 'sale_id bigint, list_date string, receipt_date string, cashier string, total_text string, lines array<struct<product:string,unit_price:string,quantity:int,subtotal:string>>',
+    'undercharged_lines': 'sale_item_id bigint, sale_id bigint, user_id bigint, sale_date timestamp_ntz, product_id bigint, quantity int, subtotal decimal(10,2), usual_price decimal(10,2), shortfall decimal(20,2)',
     'void_sales': 'sale_id bigint, status string, lines_removed bigint, units_restored bigint',
     'volatility': 'n bigint, mean double, cv double',
     'weekday_index': 'weekday int, seasonal_index double',

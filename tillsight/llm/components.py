@@ -42,10 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates large and small stars until each component is one star; the rounds needed grow with the logarithm
     of the longest path.
     """
-    before = None
     while True:
         links = contract(links)
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        ends = links.select(F.col("a").alias("node"), F.lit(0).alias("below")).unionByName(links.select(F.col("b").alias("node"), F.lit(1).alias("below")))
+        roles = ends.groupBy("node").agg(F.sum("below").alias("centres"), F.count("below").alias("ends"))
+        if roles.where("centres > 0 and ends > 1").isEmpty():  # every node is a centre or hangs on just one
             return labels(links)
-        before = state

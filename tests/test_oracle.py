@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tests.conftest import assert_same_rows
-from tillsight.operators import audit, baskets, changes, charts, documents, forecast, inventory, reports, sales, search
+from tillsight.operators import audit, baskets, changes, charts, documents, forecast, histories, inventory, reports, sales, search
 from tillsight.plans import jobs
 from tillsight.streaming import live
 
@@ -90,6 +90,7 @@ CASES = {
     "bought_together": (jobs.bought_together, baskets.BOUGHT_TOGETHER_SQL),
     "reconcile_sales": (jobs.reconcile_sales, audit.RECONCILE_SALES_SQL),
     "undercharged_lines": (jobs.undercharged_lines, audit.UNDERCHARGED_LINES_SQL),
+    "stock_history": (jobs.stock_history, histories.STOCK_HISTORY_SQL),
     "sales_forecast_timeline": (jobs.sales_forecast_timeline, charts.SALES_FORECAST_TIMELINE_SQL),
 }
 

@@ -93,6 +93,9 @@ EXPECTED = {
     'update_users': 'user_id bigint, seq bigint, status string, username string, name string, role string',
     'validate_cart_lines': 'cart_id bigint, line_no int, user_id bigint, sale_date timestamp_ntz, product_id bigint, quantity int, subtotal decimal(10,2)',
     'bought_together': 'product_id bigint, position int, other_id bigint, other_name string, sales_together bigint, share double',
+    'catalogue_history': 'product_id bigint, version int, name string, description string, price decimal(10,2), quantity int, valid_from timestamp_ntz, valid_to timestamp_ntz',
+    'refresh_sales_summary': 'day date, user_id bigint, product_id bigint, sales bigint, line_count bigint, units bigint, revenue decimal(20,2)',
+    'stock_history': 'product_id bigint, day date, opening_stock bigint, units_sold bigint, units_received bigint, closing_stock bigint',
     'close_day': 'table_name string, rows_before bigint, rows_after bigint, amount_before decimal(38,2), amount_after decimal(38,2)',
     'dashboard_document': 'today_sales bigint, today_revenue string, total_revenue string, low_stock bigint, total_products bigint, recent_sales array<struct<sale_id:bigint,cashier:string,date_text:string,total_text:string>>, low_stock_products array<struct<product_id:bigint,name:string,price_text:string,quantity:int>>',
     'forecast_backtest': 'method string, h int, origins bigint, mean_absolute_error double',

@@ -250,7 +250,8 @@ def void_sales(
 # Catalogue ----------------------------------------------------------------
 
 
-def _clean_product_fields(df: DataFrame) -> DataFrame:
+def clean_product_fields(df: DataFrame) -> DataFrame:
+    """Catalogue changes with text and numbers as they are stored."""
     return df.select(
         "seq",
         "product_id",
@@ -269,7 +270,7 @@ def add_products(
     ``materialize`` is applied to the numbered rows, which both outputs reuse.
     """
     keep = materialize or (lambda df: df)
-    adds = _clean_product_fields(changes.where(F.col("op") == "add").withColumn("product_id", F.lit(None).cast("bigint")))
+    adds = clean_product_fields(changes.where(F.col("op") == "add").withColumn("product_id", F.lit(None).cast("bigint")))
     adds = keep(assign_dense_ids(adds.drop("product_id"), ["seq"], next_id_base(t.inventory, "product_id"), "product_id"))
     result = adds.select("seq", "product_id", "name", "description", "price", "quantity")
     inventory = t.inventory.unionByName(result.select(*INVENTORY_COLUMNS))
@@ -286,7 +287,7 @@ def _last_edit(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 def update_products(t: ShopTables, changes: DataFrame) -> ChangeResult:
     """Overwrite name, description, price and stock by id; the last edit wins; no upsert."""
-    edits = _clean_product_fields(changes.where((F.col("op") == "update") & F.col("product_id").isNotNull()))
+    edits = clean_product_fields(changes.where((F.col("op") == "update") & F.col("product_id").isNotNull()))
     winners = _last_edit(edits, "product_id", ["name", "description", "price", "quantity"])
     known = t.inventory.select("product_id", F.lit(True).alias("_known"))
     status = winners.join(known, "product_id", "left")

@@ -21,13 +21,14 @@ from tillsight import schema as S
 from tillsight.functions.dates import as_date
 from tillsight.operators import audit, baskets
 from tillsight.operators import changes as ch
-from tillsight.operators import charts, closing, documents
+from tillsight.operators import charts, closing, documents, histories, summary
 from tillsight.operators import forecast as fc
 from tillsight.operators import inventory as inv
 from tillsight.operators import reports, rolling
 from tillsight.operators import sales
 from tillsight.operators import search
 from tillsight.operators.filters import ReportFilter
+from tillsight.sources import days as by_day
 from tillsight.sources import export
 from tillsight.sources import store
 from tillsight.sources.tables import load_tables, read_table, table_path
@@ -484,6 +485,44 @@ def close_day(spark, root, target=None):
     )
 
 
+def catalogue_history(spark, root):
+    """Every version of every product around the waiting catalogue changes, written as a table and read back."""
+    history = histories.catalogue_history(_t(spark, root), read_table(spark, root, "product_changes"), materialize=_cut)
+    return spark.read.parquet(store.write_table(history, store.run_folder(spark, "catalogue_history"), "catalogue_history"))
+
+
+def stock_history(spark, root):
+    feeds = [read_table(spark, root, name) for name in ("stock_movements", "stock_deliveries")]
+    return histories.stock_history(_t(spark, root).inventory, *feeds)
+
+
+def refresh_sales_summary(spark, root, target=None):
+    """Bring the sales summary in ``target`` up to date with the waiting voids and carts; the whole summary, read back.
+
+    It is built from all sales if ``target`` (default: a new folder) has none yet. After that only the voided and posted
+    sales are summed, and only their days are written again.
+    """
+    target, name = target or store.run_folder(spark, "refresh_sales_summary"), "sales_summary"
+    before = _t(spark, root)
+    if not by_day.has_days(spark, target, name):
+        first = _cut(summary.sales_summary(before.sale_headers, before.sale_items))
+        by_day.replace_days(first, first, target, name)
+    voided = ch.void_sales(before, read_table(spark, root, "sale_voids"), materialize=_cut)
+    between = before.replace(**voided.tables)
+    posted = ch.post_sales(between, read_table(spark, root, "cart_lines"), materialize=_cut)
+    after = between.replace(**posted.tables)
+
+    def figures(t, change, status):
+        ids = _cut(change.result.where(f"status = '{status}'").select("sale_id"))
+        return _cut(summary.sales_summary(*[df.join(ids, "sale_id", "left_semi") for df in (t.sale_headers, t.sale_items)]))
+
+    removed, added = figures(before, voided, "voided"), figures(after, posted, "posted")
+    days = _cut(removed.select("day").unionByName(added.select("day")).distinct())
+    old = by_day.read_days(spark, target, name, summary.SUMMARY, days)
+    by_day.replace_days(summary.with_changes(old, removed, added), days, target, name)
+    return by_day.read_days(spark, target, name, summary.SUMMARY)
+
+
 def check_constraints(spark, root):
     return ch.check_constraints(_t(spark, root))
 

@@ -21,18 +21,27 @@ from tillsight.llm.words import LETTERS, Lookup, words_of
 
 
 def _item_shingles(items: DataFrame, k: int) -> DataFrame:
-    """item_id and the distinct shingle hashes of each item, sorted; items under k words have none."""
+    """item_id, the words in a shingle, and the item's distinct shingle hashes, sorted.
+
+    An item under k words is one shingle of all its words; without words it has none.
+    """
 
     def hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
+            sizes, sets = np.zeros(batch.num_rows, np.int32), [()] * batch.num_rows
             for row, stop, words in words_of(batch["text"], LETTERS):
-                hashes, at = words.shingles(k)
-                bounds = np.searchsorted(at, words.doc)
-                sets += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch["item_id"], pa.array(sets, pa.list_(pa.int64()))], ["item_id", "shingles"])
+                own = np.minimum(np.diff(words.doc), k)
+                sizes[row:stop] = own
+                for size in np.unique(own[own > 0]).tolist():
+                    hashes, at = words.shingles(size)
+                    bounds = np.searchsorted(at, words.doc)
+                    for i in np.flatnonzero(own == size).tolist():
+                        sets[row + i] = np.unique(hashes[bounds[i] : bounds[i + 1]]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch["item_id"], pa.array(sizes), pa.array(sets, pa.list_(pa.int64()))], ["item_id", "size", "shingles"]
+            )
 
-    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(hash_items, "item_id long, shingles array<long>")
+    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(hash_items, "item_id long, size int, shingles array<long>")
 
 
 class _Index:
@@ -70,10 +79,9 @@ def find_benchmark_items(
     """Pairs of a document and an item it holds: doc_id, item_id, containment.
 
     docs: doc_id, text. items: item_id, text. Other columns are ignored. containment is the share of
-    the item's distinct k-word shingles that the document has, at least ``threshold``. Words are runs
-    of ASCII letters and digits or non-ASCII characters, A-Z lower-cased. Texts under k words, empty
-    or null have no shingles: such items are never found and such documents hold none. Repeated rows
-    give repeated pairs.
+    the item's distinct k-word shingles that the document has, at least ``threshold``. An item under k words
+    is found where all its words stand in a row. Words are runs of ASCII letters and digits or non-ASCII characters, A-Z
+    lower-cased. Items without words, empty or null are never found. Repeated rows give repeated pairs.
 
     The items are searched in blocks of about ``most_shingles`` shingles, which is what each
     executor holds at a time; a larger benchmark takes more passes over the documents.
@@ -84,14 +92,18 @@ def find_benchmark_items(
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
     for block in range(blocks):
         own = shingles.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(blocks)) == block)
-        sent = docs.sparkSession.sparkContext.broadcast([(r["item_id"], r["shingles"]) for r in own.collect()])
+        by_size: dict[int, list] = {}
+        for r in own.collect():
+            by_size.setdefault(r["size"], []).append((r["item_id"], r["shingles"]))
+        sent = docs.sparkSession.sparkContext.broadcast(by_size)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            index = _Index(sent.value, threshold)
+            indexes = {size: _Index(held, threshold) for size, held in sent.value.items()}
             for batch in batches:
                 ids, pairs = batch["doc_id"], []
                 for row, _, words in words_of(batch["text"], LETTERS):
-                    pairs += [(row + d, i, c) for d, i, c in index.search(*words.shingles(k), words.doc)]
+                    for size, index in indexes.items():
+                        pairs += [(row + d, i, c) for d, i, c in index.search(*words.shingles(size), words.doc)]
                 rows, found_items, shares = zip(*pairs) if pairs else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(rows, pa.int64())), pa.array(found_items, pa.int64()), pa.array(shares, pa.float64())],

@@ -1,8 +1,9 @@
 """Score texts for toxicity by a weighted grammar of clauses, not by isolated words.
 
-A text's words become a few symbols: insult, threat, target, negation, report (as in "he said") and other. Small
+A text's words become a few symbols: insult, threat, target, object, negation, report (as in "he said") and other. Small
 finite-state transducers rewrite them: a negated insult is denied, one after a report is quoted, one
-near a target is directed. They are composed into one, which reads each clause with an insult or
+near a target is directed. A threat is directed if it has a person as its object; by itself ("kill the process")
+it counts nothing. They are composed into one, which reads each clause with an insult or
 threat once; the symbols that come out carry weights, and a text's score grows with their sum.
 
 Insults are learned from labelled texts as word beginnings, so that inflected forms count too.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +23,18 @@ from pyspark.sql import functions as F
 from tillsight.llm.words import LETTERS, Lookup, Words, mix, words_of
 from tillsight.sources.store import cut_lineage, run_folder
 
-#: Words of each symbol, in English, German, French and Spanish.
+#: Words of each symbol, in English, German, French and Spanish. Objects are pronouns that can stand before their verb.
 LEXICON = {
     "threat": "kill hurt destroy strangle stab shoot töten umbringen verletzen tuer frapper matar golpear",
-    "target": "you your yours he she they them these those people du dich dein ihr euch tu toi vous ton tú usted vosotros",
+    "target": "you your yours he him she her they them these those people du dein ihr tu toi ton tú usted vosotros",
+    "object": "dich dir euch te vous os",
     "negation": "not never isn't aren't nicht kein keine niemals jamais nunca jamás",
     "report": "said says called wrote claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 #: Insults to start from, before any are learned.
 INSULTS = "idiot moron stupid scum loser worthless pathetic disgusting"
 #: What a mention counts, by the symbol that the grammar gives it.
-WEIGHTS = {"insult": 1.0, "threat": 1.0, "directed": 1.5, "quoted": 0.5, "denied": 0.3}
+WEIGHTS = {"insult": 1.0, "directed": 1.5, "quoted": 0.5, "denied": 0.3}
 #: Lengths in bytes of the word beginnings that can be learned; 0 is the whole word.
 _LENGTHS = (0, 4, 5, 6)
 
@@ -39,19 +42,33 @@ State = tuple
 Transducer = Callable[[State, str], tuple[State, str]]
 
 
-def _after(cue: str, becomes: str, reach: int) -> Transducer:
-    """Rewrite insults and threats up to ``reach`` words after a cue."""
+def _after(cues: str, becomes: str, reach: int, what: str = "insult threat") -> Transducer:
+    """Rewrite insults and threats, or only one of them, up to ``reach`` words after a cue."""
 
     def step(state: State, symbol: str) -> tuple[State, str]:
         left = state[0] if state else 0
-        if symbol == cue:
+        if symbol in cues.split():
             return (reach,), symbol
-        out = becomes if left and symbol in ("insult", "threat") else symbol
+        out = becomes if left and symbol in what.split() else symbol
         return ((left - 1,) if left > 1 else ()), out
 
     return step
 
 
+def _before_target(reach: int) -> Transducer:
+    """Rewrite a target or object up to ``reach`` words after a threat as directed: the threat is meant for it."""
+
+    def step(state: State, symbol: str) -> tuple[State, str]:
+        left = state[0] if state else 0
+        if symbol == "threat":
+            return (reach,), symbol
+        if left and symbol in ("target", "object"):
+            return (), "directed"
+        return ((left - 1,) if left > 1 else ()), symbol
+
+    return step
+
+
 def compose(first: Transducer, second: Transducer) -> Transducer:
     """One transducer that gives what second makes of first's output."""
 
@@ -64,8 +81,16 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return step
 
 
+#: Words after a threat among which its object is sought.
+_REACH = 3
 #: Denied before quoted before directed: each leaves what an earlier one has rewritten.
-GRAMMAR = compose(compose(_after("negation", "denied", 2), _after("report", "quoted", 8)), _after("target", "directed", 5))
+GRAMMAR = reduce(compose, [
+    _after("negation", "denied", 2),
+    _after("report", "quoted", 8),
+    _after("target object", "directed", 5, "insult"),
+    _after("object", "directed", 4, "threat"),
+    _before_target(_REACH),
+])
 
 
 def _stems(words: Words) -> list[np.ndarray]:
@@ -108,7 +133,9 @@ class _Scorer:
             text = int(np.searchsorted(words.doc, mine[0], "right")) - 1
             start = max(int(clauses[np.searchsorted(clauses, mine[0], "right") - 1]), int(mine[0]) - 12)
             state: State = ()
-            for i in range(start, int(mine[-1]) + 1):
+            clause = int(np.searchsorted(clauses, mine[0], "right"))
+            end = int(clauses[clause]) if clause < len(clauses) else len(weight)
+            for i in range(start, min(end, int(mine[-1]) + 1 + _REACH)):
                 symbol = "insult" if weight[i] else self.symbols[kinds[i]] if i in kinds else "other"
                 key = (state, symbol)
                 if key not in self.steps:

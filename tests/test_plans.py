@@ -57,3 +57,9 @@ def test_lines_are_aggregated_before_the_catalogue_join(spark, root):
     text = plan_text(jobs.product_consumption(spark, root), "extended")
     physical = text.split("== Physical Plan ==")[1]
     assert physical.count("HashAggregate") >= 4
+
+
+def test_charts_share_one_total_per_product(spark, root):
+    text = plan_text(jobs.chart_payload(spark, root))
+    # What is left after the shared total: the all-time units of the few products with the least stock.
+    assert sum("Location" in line and "sale_items" in line for line in text.splitlines()) == 1

@@ -9,6 +9,7 @@ structs, which keeps every column aligned and null elements in place.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +76,11 @@ UNION ALL SELECT NULL, 'Well Stocked', 100 WHERE (SELECT count(*) FROM r) = 0
 
 def revenue_distribution_chart(t: ShopTables, as_of: dt.date, days: int = 30, k: int = 5) -> DataFrame:
     """Top-revenue rows as (product_id, label, value), or a 'No Sales' placeholder."""
-    rows = sales.revenue_distribution(t, as_of, days, k).select(
+    return _revenue_rows(sales.revenue_distribution(t, as_of, days, k))
+
+
+def _revenue_rows(top: DataFrame) -> DataFrame:
+    rows = top.select(
         "product_id", F.col("name").alias("label"), F.col("revenue").alias("value")
     )
     return with_placeholder(rows, "No Sales", F.lit(100).cast(MONEY_SUM))
@@ -129,14 +134,21 @@ def timeline_from_daily(daily: DataFrame, as_of: dt.date) -> DataFrame:
     return history.unionByName(ahead).orderBy("day")
 
 
-def chart_documents(t: ShopTables, as_of: dt.date) -> DataFrame:
-    """The six chart documents, one row per chart type."""
+def chart_documents(
+    t: ShopTables, as_of: dt.date, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The six chart documents, one row per chart type.
+
+    ``materialize`` is applied to the recent totals per product, from which three of the charts are drawn.
+    """
+    totals = (materialize or (lambda df: df))(inv.window_totals(t, as_of))
+    recent = totals.where(F.col("sold_30").isNotNull())
     daily = sales.daily_sales(t, as_of)
-    top = sales.top_products(t, as_of)
+    top = sales.rank_products(recent.select("product_id", F.col("sold_30").alias("units")), t, "units", 5)
     timeline = forecast_timeline(t, as_of)
-    stock = inv.inventory_forecast(t, as_of)
+    stock = inv.inventory_forecast(t, as_of, windowed=totals)
     low = low_stock_chart(t)
-    revenue = revenue_distribution_chart(t, as_of)
+    revenue = _revenue_rows(sales.rank_products(recent.select("product_id", F.col("revenue_30").alias("revenue")), t, "revenue", 5))
     docs = [
         chart_payload(daily, [F.col("day")], {"labels": F.col("label"), "sales_count": F.col("sales_count"),
                                               "revenue": F.col("revenue")}, "sales_revenue"),

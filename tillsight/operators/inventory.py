@@ -22,27 +22,32 @@ from tillsight.sources.tables import ShopTables
 WINDOWS = (7, 30, 90)
 
 
-def _consumption(t: ShopTables, as_of: dt.date, products: DataFrame, few: bool) -> DataFrame:
+def window_totals(t: ShopTables, as_of: dt.date, products: DataFrame | None = None) -> DataFrame:
+    """Units per product sold in the trailing 7, 30 and 90 days, and the revenue of the last 30; null where none.
+
+    ``products``, if given, must be few.
+    """
+    recent = t.lines_in_days(as_of - dt.timedelta(days=max(WINDOWS)), as_of, with_day=True)
+    if products is not None:
+        recent = recent.join(F.broadcast(products.select("product_id")), "product_id", "left_semi")
+
+    def within(n: int, column: str) -> Column:
+        return F.sum(F.when(F.col("day") >= F.lit(as_of - dt.timedelta(days=n)), F.col(column)))
+
+    return recent.groupBy("product_id").agg(
+        *[within(n, "quantity").cast("bigint").alias(f"sold_{n}") for n in WINDOWS],
+        within(30, "subtotal").cast(MONEY_SUM).alias("revenue_30"),
+    )
+
+
+def _consumption(t: ShopTables, as_of: dt.date, products: DataFrame, few: bool, windowed: DataFrame | None = None) -> DataFrame:
     lines = t.sale_items.select("sale_id", "product_id", "quantity")
     if few:
         lines = lines.join(F.broadcast(products.select("product_id")), "product_id", "left_semi")
     sold_all = lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("sold_all"))
-    recent = t.lines_in_days(as_of - dt.timedelta(days=max(WINDOWS)), as_of, with_day=True).select(
-        "product_id", "quantity", "day"
-    )
-    if few:
-        recent = recent.join(F.broadcast(products.select("product_id")), "product_id", "left_semi")
-    windowed = (
-        recent.groupBy("product_id")
-        .agg(
-            *[
-                F.sum(F.when(F.col("day") >= F.lit(as_of - dt.timedelta(days=n)), F.col("quantity")))
-                .cast("bigint")
-                .alias(f"sold_{n}")
-                for n in WINDOWS
-            ]
-        )
-    )
+    if windowed is None:
+        windowed = window_totals(t, as_of, products if few else None)
+    windowed = windowed.select("product_id", *[f"sold_{n}" for n in WINDOWS])
     out = products.join(sold_all, "product_id", "left").join(windowed, "product_id", "left")
     for n in WINDOWS:
         out = out.withColumn(f"sold_{n}", F.coalesce(F.col(f"sold_{n}"), F.lit(0)).cast("bigint"))
@@ -136,16 +141,16 @@ def _forecast_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def inventory_forecast(t: ShopTables, as_of: dt.date, k: int | None = 8) -> DataFrame:
+def inventory_forecast(t: ShopTables, as_of: dt.date, k: int | None = 8, windowed: DataFrame | None = None) -> DataFrame:
     """Status, days until empty and trend for the ``k`` lowest-stock products.
 
-    ``k=None`` covers the whole catalogue.
+    ``k=None`` covers the whole catalogue. ``windowed`` takes :func:`window_totals` where they are at hand.
     """
     products = t.inventory.select("product_id", "name", "quantity")
     if k is None:
-        return _forecast_columns(_consumption(t, as_of, products, few=False))
+        return _forecast_columns(_consumption(t, as_of, products, few=False, windowed=windowed))
     lowest = products.orderBy("quantity", "product_id").limit(k)
-    return _forecast_columns(_consumption(t, as_of, lowest, few=True)).orderBy("quantity", "product_id")
+    return _forecast_columns(_consumption(t, as_of, lowest, few=True, windowed=windowed)).orderBy("quantity", "product_id")
 
 
 INVENTORY_FORECAST_ALL_SQL = """

@@ -370,7 +370,8 @@ JOIN staff s ON s.user_id = h.user_id JOIN inventory p ON p.product_id = i.produ
 """
 
 
-def _rank_products(per_product: DataFrame, t: ShopTables, value: str, k: int) -> DataFrame:
+def rank_products(per_product: DataFrame, t: ShopTables, value: str, k: int) -> DataFrame:
+    """The ``k`` products with the highest ``value``, named."""
     named = per_product.join(t.inventory.select("product_id", "name"), "product_id")
     return named.orderBy(F.col(value).desc(), "product_id").limit(k).select("product_id", "name", value)
 
@@ -382,7 +383,7 @@ def _window_lines(t: ShopTables, as_of: dt.date, days: int) -> DataFrame:
 def top_products(t: ShopTables, as_of: dt.date, days: int = 30, k: int = 5) -> DataFrame:
     """Most units sold in the trailing window, grouped by product id."""
     units = _window_lines(t, as_of, days).groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
-    return _rank_products(units, t, "units", k)
+    return rank_products(units, t, "units", k)
 
 
 TOP_PRODUCTS_SQL = """
@@ -399,7 +400,7 @@ def revenue_distribution(t: ShopTables, as_of: dt.date, days: int = 30, k: int =
     revenue = _window_lines(t, as_of, days).groupBy("product_id").agg(
         F.sum("subtotal").cast(MONEY_SUM).alias("revenue")
     )
-    return _rank_products(revenue, t, "revenue", k)
+    return rank_products(revenue, t, "revenue", k)
 
 
 REVENUE_DISTRIBUTION_SQL = """
@@ -426,7 +427,7 @@ def top_products_filtered(t: ShopTables, flt: ReportFilter, as_of: dt.date, k: i
     units = lines.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("units")
     )
-    return _rank_products(units, t, "units", k)
+    return rank_products(units, t, "units", k)
 
 
 TOP_PRODUCTS_FILTERED_SQL = """

@@ -139,7 +139,7 @@ def revenue_distribution_chart(spark, root, as_of=None):
 
 
 def chart_payload(spark, root, as_of=None):
-    return charts.chart_documents(_t(spark, root), as_of_date(as_of))
+    return charts.chart_documents(_t(spark, root), as_of_date(as_of), materialize=_cut)
 
 
 def summary_payload(spark, root, as_of=None, date_from=None, date_to=None, product_id=None, user_id=None):

@@ -63,3 +63,9 @@ def test_charts_share_one_total_per_product(spark, root):
     text = plan_text(jobs.chart_payload(spark, root))
     # What is left after the shared total: the all-time units of the few products with the least stock.
     assert sum("Location" in line and "sale_items" in line for line in text.splitlines()) == 1
+
+
+def test_printable_sales_report_sorts_before_it_formats(spark, sf001):
+    plan = jobs.sales_report_display(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Sort [", 1)
+    assert "date_text" in above and "date_text" not in below

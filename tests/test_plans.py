@@ -69,3 +69,9 @@ def test_printable_sales_report_sorts_before_it_formats(spark, sf001):
     plan = jobs.sales_report_display(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("Sort [", 1)
     assert "date_text" in above and "date_text" not in below
+
+
+def test_sales_report_names_products_before_lines_get_their_sale(spark, sf001):
+    plan = jobs.sales_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert "sale_id" in joins[0] and "product_id" in joins[1]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.ids import assign_dense_ids, next_id_base
 from tillsight.functions.numbers import form_int, form_long, form_money, form_whole, must_fit
+from tillsight.functions.sizes import sent_if_few
 from tillsight.functions.text import form_trim, normalise_role
 from tillsight import schema as S
 from tillsight.schema import MONEY, MONEY_SUM
@@ -220,12 +221,14 @@ def void_sales(
 ) -> ChangeResult:
     """Void each distinct requested sale once: restore stock, drop lines and header.
 
-    ``materialize`` is applied to the requested ids and to the lines to remove, which every output reuses.
+    ``materialize`` is applied to the requested ids, to those found and to the lines to remove, which every output
+    reuses. Headers and lines are only filtered by the ids, not shuffled, unless a batch voids millions of sales.
     """
     keep = materialize or (lambda df: df)
-    headers = t.sale_headers.select("sale_id", F.lit(True).alias("_known")).dropDuplicates(["sale_id"])
-    asked = keep(requests.select("sale_id").where(F.col("sale_id").isNotNull()).distinct().join(headers, "sale_id", "left"))
-    known = asked.where("_known").select("sale_id")
+    ids = keep(requests.select("sale_id").where(F.col("sale_id").isNotNull()).distinct())
+    found = keep(t.sale_headers.select("sale_id").join(sent_if_few(ids), "sale_id", "left_semi").distinct())
+    asked = ids.join(found.withColumn("_known", F.lit(True)), "sale_id", "left")
+    known = sent_if_few(found)
     lines = t.sale_items.join(known, "sale_id", "left_semi")
     stocked = keep(lines.join(t.inventory.select("product_id", F.lit(True).alias("_stocked")), "product_id", "left"))
     per_sale = stocked.groupBy("sale_id").agg(

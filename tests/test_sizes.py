@@ -25,3 +25,16 @@ def test_voiding_does_not_shuffle_sales(spark, estimates_too_high):
     assert {tuple(r) for r in done.result.collect()} == {(4, "voided", 2, 8), (99, "unknown", 0, 0)}
     for name in ("sale_headers", "sale_items"):
         assert "Exchange hashpartitioning" not in plan_text(done.tables[name], "simple")
+
+
+@pytest.mark.parametrize("change, feed", [
+    (ch.delete_products, "product_changes"), (ch.apply_catalogue_changes, "product_changes"), (ch.delete_users, "user_changes"),
+])
+def test_deletions_look_for_sales_without_shuffling_them(spark, estimates_too_high, change, feed):
+    schema = S.FEEDS[feed]
+    # Made-up requests to delete product or account 2, which has sales.
+    row = {"seq": 1, "op": "delete", "product_id": 2, "user_id": 2}
+    done = change(shop(spark), spark.createDataFrame([tuple(row.get(c) for c in schema.fieldNames())], schema))
+    assert [r.status for r in done.result.collect()] == ["refused"]
+    joins = [line for line in done.result._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftSemi" in line]
+    assert joins and all("rightHint=(strategy=broadcast)" in line for line in joins)

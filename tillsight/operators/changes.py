@@ -318,7 +318,7 @@ def update_products(t: ShopTables, changes: DataFrame) -> ChangeResult:
 def delete_products(t: ShopTables, changes: DataFrame) -> ChangeResult:
     """Delete by id; refused when any line refers to the product."""
     ids = changes.where((F.col("op") == "delete") & F.col("product_id").isNotNull()).select("product_id").distinct()
-    referenced = t.sale_items.select("product_id").join(ids, "product_id", "left_semi").distinct().withColumn(
+    referenced = t.sale_items.select("product_id").join(sent_if_few(ids), "product_id", "left_semi").distinct().withColumn(
         "_ref", F.lit(True)
     )
     known = t.inventory.select("product_id", F.lit(True).alias("_known"))
@@ -351,9 +351,10 @@ def apply_catalogue_changes(
     keep = materialize or (lambda df: df)
     added = add_products(t, changes, materialize)
     named = changes.where(F.col("op").isin("update", "delete"))
+    ids = named.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     referenced = (
         t.sale_items.select("product_id")
-        .join(named.select("product_id").where(F.col("product_id").isNotNull()).distinct(), "product_id", "left_semi")
+        .join(sent_if_few(ids), "product_id", "left_semi")
         .distinct()
         .withColumn("_ref", F.lit(True))
     )
@@ -473,7 +474,7 @@ def update_users(t: ShopTables, changes: DataFrame) -> ChangeResult:
 def delete_users(t: ShopTables, changes: DataFrame) -> ChangeResult:
     """Delete accounts by id; refused when the account has sales."""
     ids = changes.where((F.col("op") == "delete") & F.col("user_id").isNotNull()).select("user_id").distinct()
-    active = t.sale_headers.select("user_id").join(ids, "user_id", "left_semi").distinct().withColumn(
+    active = t.sale_headers.select("user_id").join(sent_if_few(ids), "user_id", "left_semi").distinct().withColumn(
         "_sold", F.lit(True)
     )
     known = t.staff.select("user_id", F.lit(True).alias("_known"))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from tests.conftest import assert_same_rows
 from tests.shop import shop
 from tests.test_plans import plan_text
 from tillsight import schema as S
+from tillsight.functions import sizes
+from tillsight.operators import summary
 from tillsight.operators import changes as ch
 
 
@@ -38,3 +41,12 @@ def test_deletions_look_for_sales_without_shuffling_them(spark, estimates_too_hi
     assert [r.status for r in done.result.collect()] == ["refused"]
     joins = [line for line in done.result._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftSemi" in line]
     assert joins and all("rightHint=(strategy=broadcast)" in line for line in joins)
+
+
+def test_summary_is_built_in_more_tasks_the_more_lines_there_are(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "TASK_ROWS", 1)
+    t = shop(spark)
+    parts = sizes.parts_for(t.sale_items)
+    split = summary.sales_summary(t.sale_headers, t.sale_items, parts)
+    assert parts == 12 and plan_text(split, "simple").count(", 12), REPARTITION_BY_NUM") == 2
+    assert_same_rows(split.collect(), summary.sales_summary(t.sale_headers, t.sale_items).collect())

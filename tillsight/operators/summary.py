@@ -16,13 +16,16 @@ FIGURES = {"sales": "bigint", "line_count": "bigint", "units": "bigint", "revenu
 SUMMARY = "day date, user_id bigint, product_id bigint, sales bigint, line_count bigint, units bigint, revenue decimal(20,2)"
 
 
-def sales_summary(headers: DataFrame, items: DataFrame) -> DataFrame:
+def sales_summary(headers: DataFrame, items: DataFrame, parts: int | None = None) -> DataFrame:
     """Number of sales and lines, units and revenue per day, cashier and product.
 
     A product on several lines of one sale counts once in ``sales``. Lines without a header and sales without
     lines or a date are left out. Lines are grouped by sale where the join has put them, without a further shuffle.
+    ``parts`` sets the number of tasks that join and group them; for large tables it should grow with the lines.
     """
     dated = headers.where(F.col("sale_date").isNotNull()).select("sale_id", "user_id", F.to_date("sale_date").alias("day"))
+    if parts:
+        items, dated = items.repartition(parts, "sale_id"), dated.repartition(parts, "sale_id")
     per_sale = items.join(dated, "sale_id").groupBy("sale_id", *KEY).agg(
         F.lit(1).alias("sales"), F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue")
     )

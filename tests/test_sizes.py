@@ -9,7 +9,7 @@ from tests.shop import shop
 from tests.test_plans import plan_text
 from tillsight import schema as S
 from tillsight.functions import sizes
-from tillsight.operators import summary
+from tillsight.operators import baskets, summary
 from tillsight.operators import changes as ch
 
 
@@ -50,3 +50,8 @@ def test_summary_is_built_in_more_tasks_the_more_lines_there_are(spark, monkeypa
     split = summary.sales_summary(t.sale_headers, t.sale_items, parts)
     assert parts == 12 and plan_text(split, "simple").count(", 12), REPARTITION_BY_NUM") == 2
     assert_same_rows(split.collect(), summary.sales_summary(t.sale_headers, t.sale_items).collect())
+
+
+def test_pairs_are_counted_in_more_tasks_the_more_lines_there_are(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "TASK_ROWS", 1)
+    assert ", 12), REPARTITION_BY_NUM" in plan_text(baskets.bought_together(shop(spark)), "simple")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.sizes import parts_for
 from tillsight.sources.tables import ShopTables
 
 #: Products of a basket that one row pairs with the rest; a larger basket is dealt out in such parts.
@@ -21,15 +22,15 @@ def _pairs(baskets: DataFrame) -> DataFrame:
 def bought_together(t: ShopTables, k: int = 5) -> DataFrame:
     """Per product the ``k`` products found in most sales with it: ``product_id, position, other_id, other_name, sales_together, share``.
 
-    Products of a sale are gathered once; pairs are counted map-side before they are shuffled. A very large basket is
-    dealt out by parts, so that no task makes all its pairs.
+    Products of a sale are gathered once. A very large basket is dealt out by parts, so that no task makes all its
+    pairs. Pairs are counted and ranked in more tasks the more lines there are, so that a task's memory stays the same.
     """
     lines = t.sale_items.select("sale_id", "product_id").join(t.inventory.select("product_id"), "product_id", "left_semi")
     baskets = lines.groupBy("sale_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
     several = baskets.where(F.size("basket") > 1).withColumn("start", F.explode(F.expr(f"sequence(0, size(basket) - 1, {PART})")))
     large = F.size("basket") > PART
     pairs = _pairs(several.where(~large)).unionByName(_pairs(several.where(large).repartition("sale_id", "start")))
-    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("sales_together"))
+    counts = pairs.repartition(parts_for(t.sale_items), "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("sales_together"))
     both = counts.select(
         F.explode(F.array(F.struct(F.col("a").alias("p"), F.col("b").alias("o")), F.struct(F.col("b").alias("p"), F.col("a").alias("o")))).alias("x"), "sales_together"
     ).select(F.col("x.p").alias("product_id"), F.col("x.o").alias("other_id"), "sales_together")

@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from tillsight.functions import sizes
 from tillsight.plans import jobs
 
 BATCH_JOBS = [
@@ -71,7 +72,14 @@ def test_printable_sales_report_sorts_before_it_formats(spark, sf001):
     assert "date_text" in above and "date_text" not in below
 
 
-def test_sales_report_names_products_before_lines_get_their_sale(spark, sf001):
-    plan = jobs.sales_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    joins = [line for line in plan.splitlines() if "Join Inner" in line]
-    assert "sale_id" in joins[0] and "product_id" in joins[1]
+def test_sales_report_names_products_before_lines_get_their_sale(spark, sf001, monkeypatch):
+    """Only if the names are too many to be sent to every task: else lines get their names last."""
+
+    def joins():
+        plan = jobs.sales_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        return [line for line in plan.splitlines() if "Join Inner" in line]
+
+    last, second, first = joins()
+    assert "user_id" in last and "product_id" in second and "sale_id" in first
+    monkeypatch.setattr(sizes, "FEW_NAMES", 0)
+    assert "sale_id" in joins()[0] and "product_id" in joins()[1]

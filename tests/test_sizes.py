@@ -11,6 +11,7 @@ from tillsight import schema as S
 from tillsight.functions import sizes
 from tillsight.operators import baskets, summary
 from tillsight.operators import changes as ch
+from tillsight.sources import export
 
 
 @pytest.fixture
@@ -55,3 +56,13 @@ def test_summary_is_built_in_more_tasks_the_more_lines_there_are(spark, monkeypa
 def test_pairs_are_counted_in_more_tasks_the_more_lines_there_are(spark, monkeypatch):
     monkeypatch.setattr(sizes, "TASK_ROWS", 1)
     assert ", 12), REPARTITION_BY_NUM" in plan_text(baskets.bought_together(shop(spark)), "simple")
+
+
+def test_exported_lines_move_without_names_and_are_sorted_where_they_are(spark, estimates_too_high, monkeypatch):
+    exported = export.sales_export(shop(spark))
+    plan = plan_text(exported, "simple")
+    moves = [line.split("Exchange ")[1] for line in plan.splitlines() if " Exchange " in line]
+    assert [m.split("(")[0] for m in moves] == ["rangepartitioning", "hashpartitioning", "hashpartitioning"]
+    assert all("sale_id" in m for m in moves) and "name" not in plan.split("Exchange rangepartitioning")[1].split("BroadcastExchange")[0]
+    monkeypatch.setattr(sizes, "FEW_NAMES", 0)
+    assert exported.collect() == export.sales_export(shop(spark)).collect()

@@ -41,12 +41,12 @@ def report_caption(t: ShopTables, flt: ReportFilter) -> DataFrame:
 
 def sales_report_display(t: ShopTables, flt: ReportFilter = NO_FILTER) -> DataFrame:
     """The sales report with formatted dates and money, totals and caption; formatted after sorting, so that less is moved."""
-    lines = sales.report_lines(t, flt)
+    lines = sales.report_lines_to_sort(t, flt)
     totals = sales.sales_report_totals(t, flt)
     head = F.broadcast(totals.crossJoin(report_caption(t, flt)))
     return (
         lines.crossJoin(head)
-        .orderBy(F.col("sale_date").desc(), "sale_id", "sale_item_id")
+        .orderBy(*sales.newest_first())
         .select(
             "sale_id",
             "sale_item_id",
